@@ -1,0 +1,147 @@
+"""Durable keyed state on Parquet for the real-time job.
+
+Every write lands in its own ``epoch=<micro-batch id>`` folder and is an overwrite of
+that folder alone, so a micro-batch that is retried after a failure rewrites the same
+rows instead of adding them twice. Readers only look at epochs before the one being
+processed (or at committed epochs), so a half-written retry is never read.
+
+* counters (``increment_counters``): each epoch stores its deltas; a counter is the
+  sum of its deltas.
+* keyed table (``upsert_by_key``): each epoch stores the new rows of the keys it
+  touched; the table is the newest row per key, untouched keys keep theirs.
+* set (``add_to_set``): each epoch stores its new members; members stay forever.
+* snapshot (``replace_snapshot``): each epoch stores a whole result and a commit
+  marker; the published result is the newest committed epoch, even when empty.
+
+Tables may be partitioned by a date column so that a micro-batch reads only the days
+it touched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+EPOCH = "epoch"
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+
+
+def _move_partition_last(schema: T.StructType, partition_by: str | None) -> T.StructType:
+    if not partition_by:
+        return schema
+    fields = [f for f in schema.fields if f.name != partition_by]
+    part = [f for f in schema.fields if f.name == partition_by]
+    return T.StructType(fields + part)
+
+
+def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
+    """Replace the rows of one epoch. Writing the same epoch again leaves one copy."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/{EPOCH}={int(epoch_id)}")
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None,
+             before_epoch: int | None = None) -> DataFrame:
+    """All stored rows with their ``epoch``; optionally only epochs before one."""
+    full = _with_epoch(_move_partition_last(schema, partition_by))
+    if partition_by:
+        # Partition columns follow the data columns; epoch is the outer partition.
+        fields = [f for f in schema.fields if f.name != partition_by]
+        part = [f for f in schema.fields if f.name == partition_by]
+        full = T.StructType(fields + [T.StructField(EPOCH, T.LongType())] + part)
+    if not _fs_exists(spark, path):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if before_epoch is not None:
+        df = df.where(F.col(EPOCH) < before_epoch)
+    return df
+
+
+def increment_counters(deltas: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
+    """Add one micro-batch's counts to durable counters, once per micro-batch id."""
+    write_epoch(deltas, path, epoch_id, partition_by)
+
+
+def read_counters(spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
+                  value: str = "click_count", partition_by: str | None = None,
+                  before_epoch: int | None = None, where=None) -> DataFrame:
+    """Current counters: the sum of stored deltas per key."""
+    log = read_log(spark, path, schema, partition_by, before_epoch)
+    if where is not None:
+        log = log.where(where)
+    return log.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+
+
+def upsert_by_key(rows: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
+    """Overwrite the keys in ``rows`` with their new values; other keys keep theirs."""
+    write_epoch(rows, path, epoch_id, partition_by)
+
+
+def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
+               partition_by: str | None = None, before_epoch: int | None = None, where=None) -> DataFrame:
+    """The keyed table: the newest stored row of every key."""
+    log = read_log(spark, path, schema, partition_by, before_epoch)
+    if where is not None:
+        log = log.where(where)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
+        *[f.name for f in schema.fields]
+    )
+
+
+def add_to_set(members: DataFrame, path: str, epoch_id: int, key: str, schema: T.StructType) -> None:
+    """Add members not yet in the set; a member added again keeps its first row."""
+    spark = members.sparkSession
+    known = read_log(spark, path, schema, before_epoch=epoch_id).select(key)
+    fresh = members.dropDuplicates([key]).join(known, key, "left_anti")
+    write_epoch(fresh, path, epoch_id)
+
+
+def read_set(spark: SparkSession, path: str, key: str, schema: T.StructType,
+             before_epoch: int | None = None) -> DataFrame:
+    """Set members, each once, with the row stored when it joined."""
+    log = read_log(spark, path, schema, before_epoch=before_epoch)
+    first = log.groupBy(key).agg(F.min_by(F.struct(*[f.name for f in schema.fields]), F.col(EPOCH)).alias("v"))
+    return first.select(*[F.col(f"v.{f.name}").alias(f.name) for f in schema.fields])
+
+
+_COMMIT = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("max_ts", T.TimestampType())])
+
+
+def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ts=None) -> None:
+    """Mark an epoch's output complete, with the latest event time seen so far."""
+    marker = spark.createDataFrame([(True, max_ts)], _COMMIT).coalesce(1)
+    write_epoch(marker, f"{path}/_commits", epoch_id)
+
+
+def committed_epochs(spark: SparkSession, path: str, before_epoch: int | None = None) -> DataFrame:
+    """Committed epochs with the latest event time recorded by each."""
+    return read_log(spark, f"{path}/_commits", _COMMIT, before_epoch=before_epoch)
+
+
+def replace_snapshot(df: DataFrame, path: str, epoch_id: int, max_ts=None) -> None:
+    """Publish ``df`` as the whole result, replacing the previous one, even when empty."""
+    write_epoch(df, path, epoch_id)
+    commit_epoch(df.sparkSession, path, epoch_id, max_ts)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest committed snapshot (no rows before the first commit)."""
+    commits = committed_epochs(spark, path)
+    latest = commits.agg(F.max(EPOCH).alias(EPOCH))
+    rows = read_log(spark, path, schema)
+    return rows.join(latest, EPOCH, "left_semi").select(*[f.name for f in schema.fields])
