@@ -213,8 +213,13 @@ def attach_top_city(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 def save_table(spark: SparkSession, data_dir: str, name: str = "typed_user_visit_action",
                path: str | None = None) -> DataFrame:
-    """Write the typed action log as warehouse table ``name`` and read it back."""
-    warehouse.save_table(read_actions(spark, data_dir), name, path)
+    """Write the typed action log as table ``name`` (dropping any earlier one) and read
+    it back. Without ``path`` the table is placed in a new folder below the job-state
+    root, so no earlier session's files are in the way."""
+    from shoplens.session import new_run_folder
+
+    location = path or f"{new_run_folder(spark, 'warehouse')}/{name}"
+    warehouse.save_table(read_actions(spark, data_dir), name, location)
     return spark.table(name)
 
 

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Lets a managed table be recreated where an earlier session's copy of it still lies,
-# which happens when the catalog does not outlive the session (no shared metastore).
-_RECREATE_IN_PLACE = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
-
 
 def save_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> None:
     """Drop any table called ``name`` and write ``df`` as its new content (Parquet).
 
-    ``path`` makes it an external table at that location; otherwise it lives in the
-    session's warehouse. Running it twice leaves one copy."""
+    ``path`` makes it an external table at that location; otherwise it is a managed
+    table in the session's warehouse. Running it twice leaves one copy."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("overwrite").format("parquet")
@@ -21,9 +17,4 @@ def save_table(df: DataFrame, name: str, path: str | None = None, partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
-    previous = spark.conf.get(_RECREATE_IN_PLACE, "false")
-    spark.conf.set(_RECREATE_IN_PLACE, "true")
-    try:
-        writer.saveAsTable(name)
-    finally:
-        spark.conf.set(_RECREATE_IN_PLACE, previous)
+    writer.saveAsTable(name)
