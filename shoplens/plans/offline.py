@@ -177,8 +177,7 @@ def area_product_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_product_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product clicks per area, product name and city."""
-    clicks = regional.enrich_clicks(_actions(spark, data_dir), _cities(spark, data_dir), _products(spark, data_dir))
-    return regional.area_product_city_counts(clicks, "product_name")
+    return regional.named_city_counts(_actions(spark, data_dir), _cities(spark, data_dir), _products(spark, data_dir))
 
 
 def city_share(spark: SparkSession, data_dir: str, other_label: str = regional.OTHER_LABEL) -> DataFrame:

@@ -126,3 +126,20 @@ def test_unparseable_action_rows_go_to_quarantine(spark):
     raw = actions_df(spark, [action(), action(time="2026-10-10 25:00:00"), action(date="10/10/2026")])
     assert type_actions(raw).count() == 1
     assert action_rejects(raw).count() == 2
+
+
+def test_transitions_stitch_across_time_buckets(spark, data_root):
+    typed = type_actions(actions_df(spark, [
+        action(session="s", page=p, time=f"2026-10-10 10:00:{i:02d}") for i, p in enumerate([4, 1, 2, 2, 3, 1])
+    ] + [action(session="t", page=5, time="2026-10-10 11:00:00")]))
+    one_bucket = pageflow.page_transitions(typed, bucket_seconds=10**9)
+    per_second = pageflow.page_transitions(typed, bucket_seconds=1)
+    pairs = sorted((r.session_id, r.from_page, r.to_page) for r in per_second.collect())
+    assert pairs == sorted((r.session_id, r.from_page, r.to_page) for r in one_bucket.collect())
+    assert pairs == [("s", 1, 2), ("s", 2, 2), ("s", 2, 3), ("s", 3, 1), ("s", 4, 1)]
+    from shoplens.sources import read_actions
+
+    table = read_actions(spark, f"{data_root}/sf0.001/user_visit_action.parquet")
+    fine = pageflow.page_transitions(table, bucket_seconds=60)
+    whole = pageflow.page_transitions(table, bucket_seconds=10**9)
+    assert sorted(map(tuple, fine.collect())) == sorted(map(tuple, whole.collect()))
