@@ -21,10 +21,10 @@ def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_secon
     and pairs cross midnight. A session's last action gives no pair.
 
     A session is cut into time buckets of ``bucket_seconds`` so that no single task
-    has to hold a whole session: actions pair within their (session, bucket), and the
-    last action of a bucket pairs with the first action of the session's next
-    non-empty bucket. Only one row per (session, bucket) crosses buckets, so even a
-    session holding a large share of all actions is spread over many tasks."""
+    has to hold a whole session: actions pair within their (session, bucket), and
+    then only the first and last action of every bucket are ordered per session, so
+    each bucket's last action meets the first action of the next non-empty bucket.
+    Even a session holding a large share of all actions is spread over many tasks."""
     bucket = F.floor(F.unix_seconds("action_time") / F.lit(bucket_seconds)).cast("long")
     rows = actions.select(
         "session_id", "page_id", "action_time", F.col(tiebreak).alias("_tiebreak"), bucket.alias("_bucket")
@@ -32,29 +32,31 @@ def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_secon
     inner = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "_tiebreak")
     paired = rows.select(
         "session_id",
-        "_bucket",
+        "_tiebreak",
         F.col("page_id").alias("from_page"),
         F.col("action_time").alias("from_time"),
         F.lead("page_id").over(inner).alias("next_page"),
         F.lead("action_time").over(inner).alias("next_time"),
-        (F.row_number().over(inner) == 1).alias("_first"),
-    )
-    heads = paired.where("_first").select(
-        "session_id", "_bucket", F.struct(F.col("from_page").alias("page"), F.col("from_time").alias("time")).alias("head")
-    )
-    following = heads.select(
-        "session_id",
-        "_bucket",
-        F.lead("head").over(Window.partitionBy("session_id").orderBy("_bucket")).alias("next_head"),
-    )
-    tails = paired.where(F.col("next_time").isNull()).join(following, ["session_id", "_bucket"], "inner")
-    stitched = tails.where(F.col("next_head").isNotNull()).select(
-        "session_id", "from_page", F.col("next_head.page").alias("to_page"), "from_time",
-        F.col("next_head.time").alias("to_time"),
+        F.lag("action_time").over(inner).isNull().alias("_first"),
     )
     within = paired.where(F.col("next_time").isNotNull()).select(
         "session_id", "from_page", F.col("next_page").alias("to_page"), "from_time", F.col("next_time").alias("to_time")
     )
+    edges = paired.where(F.col("_first") | F.col("next_time").isNull())
+    # Among equal times a bucket's first action sorts before its last one.
+    outer = Window.partitionBy("session_id").orderBy("from_time", "_tiebreak", F.col("_first").desc())
+    stitched = (
+        edges.select(
+            "session_id",
+            "from_page",
+            "from_time",
+            F.col("next_time").isNull().alias("_last"),
+            F.lead("from_page").over(outer).alias("to_page"),
+            F.lead("from_time").over(outer).alias("to_time"),
+        )
+        .where(F.col("_last") & F.col("to_time").isNotNull())
+        .select("session_id", "from_page", "to_page", "from_time", "to_time")
+    )
     return within.unionByName(stitched)
 
 

@@ -76,7 +76,9 @@ def split_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_actions(spark: SparkSession, data_dir: str, **conditions) -> DataFrame:
     """Actions of known users meeting the job's date and age conditions, with age."""
     cond = {**DEFAULT_CONDITIONS, **conditions}
-    return act.filter_actions(_actions(spark, data_dir), _users(spark, data_dir), **cond)
+    path = sources.table_path(data_dir, "user_visit_action")
+    logged = sources.read_actions(spark, path, cond.get("start_date"), cond.get("end_date"))
+    return act.filter_actions(logged, _users(spark, data_dir), **cond)
 
 
 def join_users(spark: SparkSession, data_dir: str) -> DataFrame:

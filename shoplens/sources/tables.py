@@ -64,9 +64,31 @@ def action_rejects(raw: DataFrame) -> DataFrame:
     return raw.where(_parsed_date(raw).isNull() | _parsed_time(raw).isNull())
 
 
-def read_actions(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Typed action log, one row per stored row (repeats kept)."""
-    return type_actions(read_raw_actions(spark, name_or_path))
+def within_logged_dates(raw: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Keep raw rows whose stored ``date`` text lies in the inclusive range.
+
+    Text that parses as ``yyyy-MM-dd`` orders like the date it stands for, so this
+    is implied by the same bound on the typed column; stating it on the stored column
+    lets Spark skip Parquet row groups, or whole partitions when the log is
+    partitioned by date."""
+    kept = raw
+    if start_date not in (None, ""):
+        kept = kept.where(F.col("date") >= F.lit(str(start_date)))
+    if end_date not in (None, ""):
+        kept = kept.where(F.col("date") <= F.lit(str(end_date)))
+    return kept
+
+
+def read_actions(spark: SparkSession, name_or_path: str, start_date=None, end_date=None) -> DataFrame:
+    """Typed action log, one row per stored row (repeats kept), optionally only the
+    rows logged between two dates (inclusive)."""
+    raw = within_logged_dates(read_raw_actions(spark, name_or_path), start_date, end_date)
+    typed = type_actions(raw)
+    if start_date not in (None, ""):
+        typed = typed.where(F.col("date") >= F.lit(str(start_date)).cast("date"))
+    if end_date not in (None, ""):
+        typed = typed.where(F.col("date") <= F.lit(str(end_date)).cast("date"))
+    return typed
 
 
 def read_users(spark: SparkSession, name_or_path: str) -> DataFrame:
