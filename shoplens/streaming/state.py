@@ -14,7 +14,9 @@ processed (or at committed epochs), so a half-written retry is never read.
   marker; the published result is the newest committed epoch, even when empty.
 
 Tables may be partitioned by a date column so that a micro-batch reads only the days
-it touched.
+it touched. Every so often a table is compacted: its current content is written once
+as a base under ``_base/epoch=<id>``, and readers then read that base plus the epochs
+after it, so the cost of a read does not grow with the age of the job.
 """
 
 from __future__ import annotations
@@ -53,23 +55,64 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: str | Non
     writer.parquet(f"{path}/{EPOCH}={int(epoch_id)}")
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None,
-             before_epoch: int | None = None) -> DataFrame:
-    """All stored rows with their ``epoch``; optionally only epochs before one."""
+def _log_schema(schema: T.StructType, partition_by: str | None) -> T.StructType:
     full = _with_epoch(_move_partition_last(schema, partition_by))
     if partition_by:
         # Partition columns follow the data columns; epoch is the outer partition.
         fields = [f for f in schema.fields if f.name != partition_by]
         part = [f for f in schema.fields if f.name == partition_by]
         full = T.StructType(fields + [T.StructField(EPOCH, T.LongType())] + part)
+    return full
+
+
+def latest_base(spark: SparkSession, path: str, before_epoch: int | None = None) -> int | None:
+    """Epoch of the newest complete compacted base before ``before_epoch``."""
+    base = f"{path}/_base"
+    if not _fs_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and name.startswith("_done_"):
+            epochs.append(int(name[len("_done_"):]))
+    epochs = [e for e in epochs if before_epoch is None or e < before_epoch]
+    return max(epochs) if epochs else None
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None,
+             before_epoch: int | None = None) -> DataFrame:
+    """All stored rows with their ``epoch``; optionally only epochs before one. After
+    a compaction the rows before its base come from the base."""
+    full = _log_schema(schema, partition_by)
     if not _fs_exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if before_epoch is not None:
         df = df.where(F.col(EPOCH) < before_epoch)
+    base_epoch = latest_base(spark, path, before_epoch)
+    if base_epoch is not None:
+        base = spark.read.schema(full).option("basePath", f"{path}/_base").parquet(f"{path}/_base")
+        df = base.where(F.col(EPOCH) == base_epoch).unionByName(df.where(F.col(EPOCH) > base_epoch))
     return df
 
 
+def compact(current: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
+    """Write a table's current content (up to and including ``epoch_id``) as its new
+    base. ``current`` is what the table's reader returns; rewriting the same base
+    again is harmless, and an unfinished base is never read."""
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/_base/{EPOCH}={int(epoch_id)}")
+    spark = current.sparkSession
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_base/_done_{int(epoch_id)}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def increment_counters(deltas: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
     """Add one micro-batch's counts to durable counters, once per micro-batch id."""
     write_epoch(deltas, path, epoch_id, partition_by)

@@ -147,3 +147,16 @@ def test_counters_and_keyed_table_are_idempotent_per_epoch(spark):
     keyed = {r.k: r.v for r in state.read_keyed(spark, f"{path}/u", ["k"], schema).collect()}
     assert counters == {"x": 6, "y": 2}
     assert keyed == {"x": 5, "y": 2}
+
+
+def test_compaction_keeps_every_output(spark, split):
+    data_dir, _, folders = split
+    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
+    tables = rt.AdJobTables(state_dir)
+    config = rt.AdJobConfig(threshold=THRESHOLD, compact_every=2)
+    for epoch, folder in enumerate(folders):
+        rt.process_ad_batch(spark.read.parquet(folder), epoch, tables, config)
+    assert state.latest_base(spark, tables.counters) == 3
+    assert state.latest_base(spark, tables.counters, before_epoch=3) == 1
+    rt.process_ad_batch(spark.read.parquet(folders[3]), 3, tables, config)
+    _check_outputs(spark, data_dir, state_dir)
