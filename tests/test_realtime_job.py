@@ -160,3 +160,28 @@ def test_compaction_keeps_every_output(spark, split):
     assert state.latest_base(spark, tables.counters, before_epoch=3) == 1
     rt.process_ad_batch(spark.read.parquet(folders[3]), 3, tables, config)
     _check_outputs(spark, data_dir, state_dir)
+
+
+def test_hour_long_trend_matches_static_form(spark, split):
+    data_dir, root, folders = split
+    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
+    tables = rt.AdJobTables(state_dir)
+    config = rt.AdJobConfig(threshold=THRESHOLD, trend_length="60 minutes")
+    for epoch, folder in enumerate(folders):
+        rt.process_ad_batch(spark.read.parquet(folder), epoch, tables, config)
+    _, accepted = _static(spark, data_dir)
+    assert_same(rt.read_trend(spark, state_dir), ads.ad_click_trend(accepted, None, "60 minutes").toPandas())
+
+
+@pytest.mark.parametrize("operator", ["daily_ad_counts", "user_ad_daily_counts", "sliding_ad_counts"])
+def test_stateless_parse_and_single_aggregation_run_on_a_stream(spark, split, operator):
+    data_dir, root, folders = split
+    watched = f"{root}/watched-{operator}"
+    _feed(spark, folders, watched)
+    stream = sources.read_ad_stream(spark, source="parquet", path=watched, options={"maxFilesPerTrigger": "1"})
+    result = getattr(ads, operator)(sources.parse_ad_log(stream))
+    name = f"stream_{operator}"
+    query = result.writeStream.outputMode("complete").format("memory").queryName(name).trigger(availableNow=True).start()
+    query.awaitTermination()
+    clicks = sources.parse_ad_log(sources.read_ad_records(spark, sources.table_path(data_dir, "ad_click_log")))
+    assert_same(spark.table(name), getattr(ads, operator)(clicks).toPandas())
