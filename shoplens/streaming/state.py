@@ -49,7 +49,7 @@ def _move_partition_last(schema: T.StructType, partition_by: str | None) -> T.St
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
     """Replace the rows of one epoch. Writing the same epoch again leaves one copy."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(f"{path}/{EPOCH}={int(epoch_id)}")
@@ -103,7 +103,7 @@ def compact(current: DataFrame, path: str, epoch_id: int, partition_by: str | No
     """Write a table's current content (up to and including ``epoch_id``) as its new
     base. ``current`` is what the table's reader returns; rewriting the same base
     again is harmless, and an unfinished base is never read."""
-    writer = current.write.mode("overwrite")
+    writer = current.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(f"{path}/_base/{EPOCH}={int(epoch_id)}")
