@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
-def flow_steps(spark: SparkSession, flow=DEFAULT_FLOW) -> DataFrame:
-    """The flow's adjacent pairs as (from_page, to_page) rows; 1,2,3 gives 1-2 and 2-3."""
+def flow_pairs(flow=DEFAULT_FLOW) -> list[tuple[int, int]]:
+    """The flow's adjacent pairs; 1,2,3 gives (1, 2) and (2, 3)."""
     pages = [int(p) for p in flow]
-    pairs = sorted({(a, b) for a, b in zip(pages, pages[1:])})
-    return spark.createDataFrame(pairs, "from_page bigint, to_page bigint")
+    return sorted({(a, b) for a, b in zip(pages, pages[1:])})
+
+
+def is_flow_step(flow=DEFAULT_FLOW) -> Column:
+    """True for transitions whose (from_page, to_page) is an adjacent pair of
+    ``flow``. The pairs are literals, so the test runs inside generated code with no
+    join; the list is as long as the flow."""
+    steps = [F.struct(F.lit(a).cast("bigint").alias("from_page"), F.lit(b).cast("bigint").alias("to_page"))
+             for a, b in flow_pairs(flow)]
+    if not steps:
+        return F.lit(False)
+    return F.struct("from_page", "to_page").isin(*steps)
 
 
 def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_seconds: int = 3600) -> DataFrame:
@@ -61,10 +71,8 @@ def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_secon
 
 
 def filter_flow(transitions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
-    """Transitions that are adjacent steps of ``flow``. The step list is as long as
-    the flow, so it is broadcast into a semi join."""
-    steps = flow_steps(transitions.sparkSession, flow)
-    return transitions.join(F.broadcast(steps), ["from_page", "to_page"], "left_semi")
+    """Transitions that are adjacent steps of ``flow``."""
+    return transitions.where(is_flow_step(flow))
 
 
 def page_visit_counts(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:

@@ -88,7 +88,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, partition_by:
     a compaction the rows before its base come from the base."""
     full = _log_schema(schema, partition_by)
     if not _fs_exists(spark, path):
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if before_epoch is not None:
         df = df.where(F.col(EPOCH) < before_epoch)
@@ -167,7 +167,9 @@ _COMMIT = T.StructType([T.StructField("committed", T.BooleanType()), T.StructFie
 
 def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ts=None) -> None:
     """Mark an epoch's output complete, with the latest event time seen so far."""
-    marker = spark.createDataFrame([(True, max_ts)], _COMMIT).coalesce(1)
+    marker = spark.range(1).select(
+        F.lit(True).alias("committed"), F.lit(max_ts).cast("timestamp").alias("max_ts")
+    )
     write_epoch(marker, f"{path}/_commits", epoch_id)
 
 
