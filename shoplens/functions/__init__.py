@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs; all run inside Spark's generated code."""
 
 from shoplens.functions.ids import split_ids
-from shoplens.functions.labels import compose_key, pairs_to_json, permille_text, share_permille
+from shoplens.functions.labels import compose_key, pairs_to_json, permille_text, share_percent, share_permille
 from shoplens.functions.times import event_day, event_minute, minute_start, parse_utc_wall_time
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "pairs_to_json",
     "parse_utc_wall_time",
     "permille_text",
+    "share_percent",
     "share_permille",
     "split_ids",
 ]

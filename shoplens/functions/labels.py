@@ -31,6 +31,12 @@ def permille_text(permille: Column | str) -> Column:
     return F.concat(_div(p, F.lit(10)).cast("string"), F.lit("."), (p % 10).cast("string"), F.lit("%"))
 
 
+def share_percent(n: Column | str, total: Column | str) -> Column:
+    """``n`` as a share of ``total`` in percent text with one decimal, rounded half
+    up: 1 of 8 gives ``12.5%``."""
+    return permille_text(share_permille(n, total))
+
+
 def pairs_to_json(pairs: Column | str, key: str = "k", value: str = "n") -> Column:
     """Array of (key, count) structs to a compact JSON list of one-entry objects,
     ``[{"4":9},{"1":7}]``, keeping the array's order."""

@@ -185,3 +185,30 @@ def test_stateless_parse_and_single_aggregation_run_on_a_stream(spark, split, op
     query.awaitTermination()
     clicks = sources.parse_ad_log(sources.read_ad_records(spark, sources.table_path(data_dir, "ad_click_log")))
     assert_same(spark.table(name), getattr(ads, operator)(clicks).toPandas())
+
+
+def test_a_slot_split_over_two_micro_batches_counts_in_full(spark):
+    """Threshold 2: u1 crosses in slot 1, whose clicks arrive in two micro-batches;
+    both parts count, slot 2 is dropped."""
+    import datetime as dt
+
+    from tests.rows import epoch_ms, record, records_df, utc
+
+    base = utc(2026, 10, 26, 10, 0, 0)
+
+    def slot(k, ms=0):
+        return base + dt.timedelta(milliseconds=3000 * k + ms)
+
+    def line(t):
+        return f"{epoch_ms(t)} north p u1 1"
+
+    first = records_df(spark, [record(i, line(slot(k)), slot(k, i)) for i, k in enumerate([0, 0, 1, 1])])
+    second = records_df(spark, [record(4, line(slot(1)), slot(1, 9)), record(5, line(slot(2)), slot(2))])
+    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
+    tables = rt.AdJobTables(state_dir)
+    config = rt.AdJobConfig(threshold=2)
+    rt.process_ad_batch(first, 0, tables, config)
+    rt.process_ad_batch(second, 1, tables, config)
+    assert [tuple(r) for r in rt.read_blacklist(spark, state_dir).collect()] == [("u1", epoch_ms(slot(1)) // 3000)]
+    assert rt.read_serving(spark, state_dir).first().click_count == 5
+    assert rt.read_user_ad_counters(spark, state_dir).first().click_count == 5
