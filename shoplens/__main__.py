@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     cat = sub.add_parser("category-jobs", help="top categories and their top sessions")
     for name in ("start-date", "end-date", "start-age", "end-age"):
         cat.add_argument(f"--{name}")
+    cat.add_argument("--quarantine", help="folder for action rows whose date or time does not parse")
     flow = sub.add_parser("page-jump", help="conversion of each adjacent flow step")
     flow.add_argument("--flow", default="1,2,3,4,5,6,7")
     sub.add_parser("area-top-products", help="top three products per area with city shares")
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
             "start_date": args.start_date, "end_date": args.end_date,
             "start_age": args.start_age, "end_age": args.end_age,
         }
-        top, sessions = jobs.run_category_jobs(spark, args.data, conditions, args.jdbc_url)
+        top, sessions = jobs.run_category_jobs(spark, args.data, conditions, args.jdbc_url, args.quarantine)
         _write(top, args.out and f"{args.out}/category_top10")
         _write(sessions, args.out and f"{args.out}/category_session_top10")
     elif args.job == "page-jump":

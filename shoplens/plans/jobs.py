@@ -64,9 +64,12 @@ def category_session_top_ten_job(spark: SparkSession, data_dir: str, conditions:
 
 
 def run_category_jobs(spark: SparkSession, data_dir: str, conditions: dict | None = None,
-                      url: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both category jobs under one shared run id."""
+                      url: str | None = None, quarantine: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both category jobs under one shared run id. With ``quarantine``, action rows
+    whose date or time does not parse are written there first."""
     task_id = new_task_id()
+    if quarantine:
+        offline.read_actions(spark, data_dir, quarantine=quarantine)
     return (
         category_top_ten_job(spark, data_dir, conditions, task_id, url),
         category_session_top_ten_job(spark, data_dir, conditions, task_id, url),

@@ -41,3 +41,11 @@ def test_category_jobs_share_one_run_id(spark, data_root):
     top, sessions = jobs.run_category_jobs(spark, f"{data_root}/sf0.001")
     ids = {r.task_id for r in top.collect()} | {r.task_id for r in sessions.collect()}
     assert len(ids) == 1
+
+
+def test_category_jobs_write_the_action_quarantine(spark, data_root):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="shoplens-quarantine-") + "/actions"
+    jobs.run_category_jobs(spark, f"{data_root}/sf0.001", quarantine=folder)
+    assert spark.read.parquet(folder).count() == 0
