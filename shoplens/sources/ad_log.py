@@ -20,8 +20,9 @@ _MAX_EPOCH_MS = 9223372036854775
 
 def read_ad_records(spark: SparkSession, name_or_path: str) -> DataFrame:
     """The topic as a table: one row per (partition, offset). Rows repeating a
-    position are replayed reads of the same record and collapse to one."""
-    return read_table(spark, name_or_path, schemas.AD_RECORDS).dropDuplicates(POSITION)
+    position are replayed reads of the same record, identical in every column, so
+    dropping repeated rows collapses them (a hash aggregation, no sort)."""
+    return read_table(spark, name_or_path, schemas.AD_RECORDS).distinct()
 
 
 def read_ad_stream(

@@ -92,8 +92,10 @@ def read_actions(spark: SparkSession, name_or_path: str, start_date=None, end_da
 
 
 def read_users(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """User table, one row per ``user_id``: repeated ids are exact copies."""
-    return read_table(spark, name_or_path, schemas.USERS).dropDuplicates(["user_id"])
+    """User table, one row per ``user_id``. Rows repeating a ``user_id`` are exact
+    copies, so dropping repeated rows leaves one per user, and Spark does it as a
+    hash aggregation without sorting the table."""
+    return read_table(spark, name_or_path, schemas.USERS).distinct()
 
 
 def read_products(spark: SparkSession, name_or_path: str) -> DataFrame:
