@@ -12,12 +12,12 @@ from importlib import resources
 TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ad_click_log")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns."""
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     """Queries that have a DuckDB statement."""
     folder = resources.files(__name__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
