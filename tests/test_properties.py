@@ -78,3 +78,18 @@ def test_parse_and_rejects_split_every_record(spark, values):
             assert i in rejected and i not in parsed
         else:
             assert parsed[i] == expected and i not in rejected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.integers(1, 5), st.integers(0, 7)),
+                min_size=1, max_size=40))
+def test_bucketed_pairing_equals_one_window_per_session(spark, rows):
+    from shoplens.operators.pageflow import page_transitions
+    from shoplens.sources import type_actions
+    from tests.rows import action, actions_df
+
+    raw = actions_df(spark, [action(session=s, page=p, time=f"2026-10-10 10:00:0{sec}") for s, p, sec in rows])
+    typed = type_actions(raw)
+    fine = sorted(map(tuple, page_transitions(typed, bucket_seconds=2).collect()))
+    whole = sorted(map(tuple, page_transitions(typed, bucket_seconds=10**9).collect()))
+    assert fine == whole
