@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT DISTINCT ON (topic_partition, log_offset) topic_partition, log_offset, arrival_time, value
+    SELECT DISTINCT ON (topic_partition, log_offset) topic_partition, log_offset,
+           timezone('UTC', arrival_time) AS arrival_time, value
     FROM ad_click_log
 ),
 fields AS (
