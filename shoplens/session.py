@@ -15,21 +15,37 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024**2, minimum: int = 8) -> int:
+    """Initial shuffle partition count for a job reading ``input_bytes``.
+
+    Adaptive execution merges small shuffle partitions after the fact but cannot
+    split large ones (apart from skewed join sides), so the initial count must be
+    sized for the biggest shuffle: about one partition per ``partition_bytes`` of
+    input. 100 TB of input gives about 800,000."""
+    return max(minimum, -(-int(input_bytes) // partition_bytes))
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "shoplens",
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the job settings applied.
 
-    On a cluster leave ``master`` unset so spark-submit decides; size
-    ``shuffle_partitions`` to roughly input bytes / 128 MiB for the largest shuffle.
+    On a cluster leave ``master`` unset so spark-submit decides. Give either
+    ``shuffle_partitions`` or the job's ``input_bytes`` (see
+    :func:`shuffle_partitions_for`); adaptive execution then merges partitions down
+    to about 128 MiB each.
     """
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
