@@ -1,4 +1,4 @@
-"""Small hand-made inputs in the stored tables' raw schemas."""
+"""Small hand-made inputs in the stored tables' raw schemas; all values are made up for the tests."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from tests.rows import epoch_ms, record, records_df, utc
 
 def test_parse_rejects_short_and_non_numeric_lines(spark):
     t = utc(2026, 10, 26, 1, 0, 0)
+    # Made-up records for the test, most of them deliberately malformed.
     recs = records_df(spark, [
         record(0, "1 a b u", t),
         record(1, "x a b u 1", t),

@@ -28,6 +28,7 @@ def test_category_events_first_match_wins(spark):
 
 
 def test_id_lists_trim_and_drop_bad_tokens(spark):
+    # Made-up id lists for the test, with deliberately bad tokens.
     df = spark.createDataFrame([("1, 2,3,",), ("",), (None,), ("x, 5 ,  ,99999999999999999999,-4",)], "s string")
     got = [r.ids for r in df.select(split_ids("s").alias("ids")).collect()]
     assert got == [[1, 2, 3], [], None, [5, -4]]
@@ -123,6 +124,7 @@ def test_delimiters_in_values_pass_through(spark):
 
 
 def test_unparseable_action_rows_go_to_quarantine(spark):
+    # Made-up rows for the test: the last two carry deliberately broken times and dates.
     raw = actions_df(spark, [action(), action(time="2026-10-10 25:00:00"), action(date="10/10/2026")])
     assert type_actions(raw).count() == 1
     assert action_rejects(raw).count() == 2

@@ -18,7 +18,7 @@ THRESHOLD = 5  # low, so that the small table bans many users
 
 def _split_by_arrival(spark, data_dir, parts):
     """Write the topic table as ``parts`` files in arrival order, plus one replayed
-    record in the last file; returns the file folders in order."""
+    record (a copy made up for the test) in the last file; returns the folders in order."""
     records = spark.read.parquet(sources.table_path(data_dir, "ad_click_log"))
     order = Window.orderBy("arrival_time", "topic_partition", "log_offset")
     ranked = records.withColumn("q", F.ntile(parts).over(order))
