@@ -212,3 +212,14 @@ def test_a_slot_split_over_two_micro_batches_counts_in_full(spark):
     assert [tuple(r) for r in rt.read_blacklist(spark, state_dir).collect()] == [("u1", epoch_ms(slot(1)) // 3000)]
     assert rt.read_serving(spark, state_dir).first().click_count == 5
     assert rt.read_user_ad_counters(spark, state_dir).first().click_count == 5
+
+
+def test_micro_batches_equal_static_form_on_odd_tables(spark, data_root):
+    """The odd tables repeat positions and values and carry nulls and malformed lines."""
+    data_dir = f"{data_root}/odd"
+    root, folders = _split_by_arrival(spark, data_dir, 3)
+    watched = f"{root}/watched-odd"
+    _feed(spark, folders, watched)
+    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
+    _run(spark, watched, state_dir, rt.AdJobConfig(threshold=THRESHOLD))
+    _check_outputs(spark, data_dir, state_dir)
