@@ -16,8 +16,9 @@ from shoplens.session import build_session
 
 
 def _write(df, out: str | None) -> None:
+    # A result folder is written once; an existing one is an error, never replaced.
     if out:
-        df.write.mode("overwrite").parquet(out)
+        df.write.mode("errorifexists").parquet(out)
     else:
         df.show(truncate=False)
 

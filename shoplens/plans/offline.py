@@ -38,12 +38,22 @@ def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_cities(spark, sources.table_path(data_dir, "city_info"))
 
 
+def write_quarantine(rejects: DataFrame, quarantine: str, run_id: str | None = None) -> str:
+    """Append rejected rows to a quarantine table, as partition ``run=<run_id>``;
+    earlier runs' rows stay. Returns the run id."""
+    import uuid
+
+    run_id = run_id or uuid.uuid4().hex
+    rejects.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("run").parquet(quarantine)
+    return run_id
+
+
 def read_actions(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """The action log with typed dates, times and id lists. With ``quarantine``, rows
-    whose date or time does not parse are first written there."""
+    whose date or time does not parse are first appended there."""
     raw = sources.read_raw_actions(spark, sources.table_path(data_dir, "user_visit_action"))
     if quarantine:
-        sources.action_rejects(raw).write.mode("overwrite").parquet(quarantine)
+        write_quarantine(sources.action_rejects(raw), quarantine)
     return sources.type_actions(raw)
 
 

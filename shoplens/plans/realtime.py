@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import sources
 from shoplens.operators import ads
@@ -48,11 +49,15 @@ def parse_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_log_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Records that do not parse; with ``quarantine`` they are also written there."""
+    """Records that do not parse; with ``quarantine`` they are also appended there
+    (one ``run=`` partition per run) and read back."""
     rejects = sources.reject_ad_records(records(spark, data_dir))
     if quarantine:
-        rejects.write.mode("overwrite").parquet(quarantine)
-        return spark.read.parquet(quarantine)
+        from shoplens.plans.offline import write_quarantine
+
+        run_id = write_quarantine(rejects, quarantine)
+        schema = T.StructType(rejects.schema.fields + [T.StructField("run", T.StringType())])
+        return spark.read.schema(schema).parquet(quarantine).where(F.col("run") == run_id).drop("run")
     return rejects
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 def save_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> None:
     """Drop any table called ``name`` and write ``df`` as its new content (Parquet).
 
-    ``path`` makes it an external table at that location; otherwise it is a managed
-    table in the session's warehouse. Running it twice leaves one copy."""
+    ``path`` makes it an external table at that location, which must not hold data
+    yet (dropping an external table leaves its files, and they are never deleted
+    here); otherwise it is a managed table in the session's warehouse, whose files
+    the catalog drops with it. Running it twice leaves one copy in the table."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("errorifexists" if path else "overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:

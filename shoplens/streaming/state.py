@@ -1,116 +1,119 @@
 """Durable keyed state on Parquet for the real-time job.
 
-Every write lands in its own ``epoch=<micro-batch id>`` folder and is an overwrite of
-that folder alone, so a micro-batch that is retried after a failure rewrites the same
-rows instead of adding them twice. Readers only look at epochs before the one being
-processed (or at committed epochs), so a half-written retry is never read.
+Every write of a table lands in a new folder ``epoch=<micro-batch id>/attempt=<id>``
+and is then marked done with an empty file ``_done/<epoch>.<attempt>``. Nothing is
+ever overwritten or deleted: a micro-batch that is replayed after a failure finds its
+epoch already marked and writes nothing, and an attempt that died before its marker
+is never read. Readers only look at epochs before the one being processed (or at the
+newest marked epoch), so a micro-batch never sees its own half-written output.
 
 * counters (``increment_counters``): each epoch stores its deltas; a counter is the
   sum of its deltas.
 * keyed table (``upsert_by_key``): each epoch stores the new rows of the keys it
   touched; the table is the newest row per key, untouched keys keep theirs.
 * set (``add_to_set``): each epoch stores its new members; members stay forever.
-* snapshot (``replace_snapshot``): each epoch stores a whole result and a commit
-  marker; the published result is the newest committed epoch, even when empty.
+* snapshot (``replace_snapshot``): each epoch stores a whole result; the published
+  result is the newest marked epoch, even when it is empty.
 
 Tables may be partitioned by a date column so that a micro-batch reads only the days
 it touched. Every so often a table is compacted: its current content is written once
-as a base under ``_base/epoch=<id>``, and readers then read that base plus the epochs
-after it, so the cost of a read does not grow with the age of the job.
+as a base (a table of its own under ``_base``), and readers then read that base plus
+the epochs after it, so the cost of a read does not grow with the age of the job.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = "epoch"
+ATTEMPT = "attempt"
+DONE = "_done"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def _with_epoch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+def done_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Marked epochs of a table and the attempt that completed each."""
+    fs, hpath = _fs(spark, f"{path}/{DONE}")
+    if not fs.exists(hpath):
+        return {}
+    done: dict[int, str] = {}
+    for status in fs.listStatus(hpath):
+        epoch, _, attempt = status.getPath().getName().partition(".")
+        if epoch.isdigit() and attempt:
+            done[int(epoch)] = min(attempt, done.get(int(epoch), attempt))
+    return done
 
 
-def _move_partition_last(schema: T.StructType, partition_by: str | None) -> T.StructType:
-    if not partition_by:
-        return schema
+def _log_schema(schema: T.StructType, partition_by: str | None) -> T.StructType:
+    # Data columns, then the folder columns: epoch, attempt and the date partition.
     fields = [f for f in schema.fields if f.name != partition_by]
     part = [f for f in schema.fields if f.name == partition_by]
-    return T.StructType(fields + part)
+    return T.StructType(fields + [T.StructField(EPOCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())] + part)
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
-    """Replace the rows of one epoch. Writing the same epoch again leaves one copy."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Store the rows of one epoch once. If the epoch is already marked done (a
+    replayed micro-batch), nothing is written."""
+    spark = df.sparkSession
+    if int(epoch_id) in done_attempts(spark, path):
+        return
+    attempt = uuid.uuid4().hex[:12]
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/{EPOCH}={int(epoch_id)}")
+    writer.parquet(f"{path}/{EPOCH}={int(epoch_id)}/{ATTEMPT}={attempt}")
+    fs, marker = _fs(spark, f"{path}/{DONE}/{int(epoch_id)}.{attempt}")
+    fs.create(marker, False).close()
 
 
-def _log_schema(schema: T.StructType, partition_by: str | None) -> T.StructType:
-    full = _with_epoch(_move_partition_last(schema, partition_by))
-    if partition_by:
-        # Partition columns follow the data columns; epoch is the outer partition.
-        fields = [f for f in schema.fields if f.name != partition_by]
-        part = [f for f in schema.fields if f.name == partition_by]
-        full = T.StructType(fields + [T.StructField(EPOCH, T.LongType())] + part)
-    return full
+def _read_marked(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None,
+                 epochs: dict[int, str]) -> DataFrame:
+    full = _log_schema(schema, partition_by)
+    if not epochs:
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), full).drop(ATTEMPT)
+    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    marked = [F.struct(F.lit(e).cast("long").alias(EPOCH), F.lit(a).alias(ATTEMPT)) for e, a in sorted(epochs.items())]
+    return df.where(F.col(EPOCH).isin(list(epochs)) & F.struct(EPOCH, ATTEMPT).isin(*marked)).drop(ATTEMPT)
 
 
 def latest_base(spark: SparkSession, path: str, before_epoch: int | None = None) -> int | None:
     """Epoch of the newest complete compacted base before ``before_epoch``."""
-    base = f"{path}/_base"
-    if not _fs_exists(spark, base):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and name.startswith("_done_"):
-            epochs.append(int(name[len("_done_"):]))
-    epochs = [e for e in epochs if before_epoch is None or e < before_epoch]
+    epochs = [e for e in done_attempts(spark, f"{path}/_base") if before_epoch is None or e < before_epoch]
     return max(epochs) if epochs else None
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None,
              before_epoch: int | None = None) -> DataFrame:
     """All stored rows with their ``epoch``; optionally only epochs before one. After
-    a compaction the rows before its base come from the base."""
-    full = _log_schema(schema, partition_by)
-    if not _fs_exists(spark, path):
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), full)
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
-    if before_epoch is not None:
-        df = df.where(F.col(EPOCH) < before_epoch)
+    a compaction the rows up to its base come from the base."""
+    done = {e: a for e, a in done_attempts(spark, path).items() if before_epoch is None or e < before_epoch}
     base_epoch = latest_base(spark, path, before_epoch)
-    if base_epoch is not None:
-        base = spark.read.schema(full).option("basePath", f"{path}/_base").parquet(f"{path}/_base")
-        df = base.where(F.col(EPOCH) == base_epoch).unionByName(df.where(F.col(EPOCH) > base_epoch))
-    return df
+    if base_epoch is None:
+        return _read_marked(spark, path, schema, partition_by, done)
+    base_done = done_attempts(spark, f"{path}/_base")
+    base = _read_marked(spark, f"{path}/_base", schema, partition_by, {base_epoch: base_done[base_epoch]})
+    later = _read_marked(spark, path, schema, partition_by, {e: a for e, a in done.items() if e > base_epoch})
+    return base.unionByName(later)
 
 
 def compact(current: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
-    """Write a table's current content (up to and including ``epoch_id``) as its new
-    base. ``current`` is what the table's reader returns; rewriting the same base
-    again is harmless, and an unfinished base is never read."""
-    writer = current.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/_base/{EPOCH}={int(epoch_id)}")
-    spark = current.sparkSession
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_base/_done_{int(epoch_id)}")
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+    """Store a table's current content (up to and including ``epoch_id``) as its new
+    base. ``current`` is what the table's reader returns; a base is written once."""
+    write_epoch(current, f"{path}/_base", epoch_id, partition_by)
 
 
 def increment_counters(deltas: DataFrame, path: str, epoch_id: int, partition_by: str | None = None) -> None:
@@ -166,7 +169,7 @@ _COMMIT = T.StructType([T.StructField("committed", T.BooleanType()), T.StructFie
 
 
 def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ts=None) -> None:
-    """Mark an epoch's output complete, with the latest event time seen so far."""
+    """Record that an epoch's output is complete, with the latest event time seen."""
     marker = spark.range(1).select(
         F.lit(True).alias("committed"), F.lit(max_ts).cast("timestamp").alias("max_ts")
     )
@@ -186,7 +189,10 @@ def replace_snapshot(df: DataFrame, path: str, epoch_id: int, max_ts=None) -> No
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot (no rows before the first commit)."""
-    commits = committed_epochs(spark, path)
-    latest = commits.agg(F.max(EPOCH).alias(EPOCH))
-    rows = read_log(spark, path, schema)
-    return rows.join(latest, EPOCH, "left_semi").select(*[f.name for f in schema.fields])
+    committed = done_attempts(spark, f"{path}/_commits")
+    marked = {e: a for e, a in done_attempts(spark, path).items() if e in committed}
+    if not marked:
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+    newest = max(marked)
+    rows = _read_marked(spark, path, schema, None, {newest: marked[newest]})
+    return rows.select(*[f.name for f in schema.fields])

@@ -46,6 +46,17 @@ def test_category_jobs_share_one_run_id(spark, data_root):
 def test_category_jobs_write_the_action_quarantine(spark, data_root):
     import tempfile
 
+    from pyspark.sql import types as T
+
+    from shoplens import schemas
+    from shoplens.plans import realtime
+
     folder = tempfile.mkdtemp(prefix="shoplens-quarantine-") + "/actions"
     jobs.run_category_jobs(spark, f"{data_root}/sf0.001", quarantine=folder)
-    assert spark.read.parquet(folder).count() == 0
+    schema = T.StructType(schemas.RAW_ACTIONS.fields + [T.StructField("run", T.StringType())])
+    assert spark.read.schema(schema).parquet(folder).count() == 0
+    ad_folder = tempfile.mkdtemp(prefix="shoplens-quarantine-") + "/ads"
+    first = realtime.ad_log_rejects(spark, f"{data_root}/sf0.001", quarantine=ad_folder).count()
+    second = realtime.ad_log_rejects(spark, f"{data_root}/sf0.001", quarantine=ad_folder).count()
+    assert first == second > 0
+    assert spark.read.parquet(ad_folder).count() == 2 * first
