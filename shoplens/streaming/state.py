@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 EPOCH = "epoch"
 ATTEMPT = "attempt"
 DONE = "_done"
+MARKER_BUCKET = 1000  # epochs per marker folder
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,19 +46,52 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def done_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """Marked epochs of a table and the attempt that completed each."""
-    fs, hpath = _fs(spark, f"{path}/{DONE}")
-    if not fs.exists(hpath):
-        return {}
+def _marker_buckets(spark: SparkSession, path: str) -> list[int]:
+    fs, root = _fs(spark, f"{path}/{DONE}")
+    if not fs.exists(root):
+        return []
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(root) if st.getPath().getName().isdigit())
+
+
+def _bucket_markers(spark: SparkSession, path: str, bucket: int) -> dict[int, str]:
+    fs, folder = _fs(spark, f"{path}/{DONE}/{bucket}")
     done: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
+    for status in fs.listStatus(folder):
         epoch, _, attempt = status.getPath().getName().partition(".")
         if epoch.isdigit() and attempt:
             done[int(epoch)] = min(attempt, done.get(int(epoch), attempt))
     return done
 
 
+def done_attempts(spark: SparkSession, path: str, from_epoch: int | None = None,
+                  before_epoch: int | None = None) -> dict[int, str]:
+    """Marked epochs of a table in ``[from_epoch, before_epoch)`` and the attempt
+    that completed each. Markers are grouped in folders of ``MARKER_BUCKET``
+    epochs, so only the folders of the range are listed."""
+    lo = None if from_epoch is None else from_epoch // MARKER_BUCKET
+    hi = None if before_epoch is None else (before_epoch - 1) // MARKER_BUCKET
+    done: dict[int, str] = {}
+    for bucket in _marker_buckets(spark, path):
+        if (lo is not None and bucket < lo) or (hi is not None and bucket > hi):
+            continue
+        for epoch, attempt in _bucket_markers(spark, path, bucket).items():
+            if (from_epoch is None or epoch >= from_epoch) and (before_epoch is None or epoch < before_epoch):
+                done[epoch] = attempt
+    return done
+
+
+def newest_done(spark: SparkSession, path: str, before_epoch: int | None = None) -> int | None:
+    """The newest marked epoch before ``before_epoch``, searching the newest marker
+    folders first."""
+    for bucket in reversed(_marker_buckets(spark, path)):
+        if before_epoch is not None and bucket * MARKER_BUCKET >= before_epoch:
+            continue
+        epochs = [e for e in _bucket_markers(spark, path, bucket) if before_epoch is None or e < before_epoch]
+        if epochs:
+            return max(epochs)
+    return None
+
+
 def _log_schema(schema: T.StructType, partition_by: str | None) -> T.StructType:
     # Data columns, then the folder columns: epoch, attempt and the date partition.
     fields = [f for f in schema.fields if f.name != partition_by]
@@ -69,14 +103,17 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: str | Non
     """Store the rows of one epoch once. If the epoch is already marked done (a
     replayed micro-batch), nothing is written."""
     spark = df.sparkSession
-    if int(epoch_id) in done_attempts(spark, path):
+    epoch_id = int(epoch_id)
+    bucket = f"{path}/{DONE}/{epoch_id // MARKER_BUCKET}"
+    fs, pattern = _fs(spark, f"{bucket}/{epoch_id}.*")
+    if fs.globStatus(pattern):
         return
     attempt = uuid.uuid4().hex[:12]
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/{EPOCH}={int(epoch_id)}/{ATTEMPT}={attempt}")
-    fs, marker = _fs(spark, f"{path}/{DONE}/{int(epoch_id)}.{attempt}")
+    writer.parquet(f"{path}/{EPOCH}={epoch_id}/{ATTEMPT}={attempt}")
+    fs, marker = _fs(spark, f"{bucket}/{epoch_id}.{attempt}")
     fs.create(marker, False).close()
 
 
@@ -92,21 +129,19 @@ def _read_marked(spark: SparkSession, path: str, schema: T.StructType, partition
 
 def latest_base(spark: SparkSession, path: str, before_epoch: int | None = None) -> int | None:
     """Epoch of the newest complete compacted base before ``before_epoch``."""
-    epochs = [e for e in done_attempts(spark, f"{path}/_base") if before_epoch is None or e < before_epoch]
-    return max(epochs) if epochs else None
+    return newest_done(spark, f"{path}/_base", before_epoch)
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None,
              before_epoch: int | None = None) -> DataFrame:
     """All stored rows with their ``epoch``; optionally only epochs before one. After
     a compaction the rows up to its base come from the base."""
-    done = {e: a for e, a in done_attempts(spark, path).items() if before_epoch is None or e < before_epoch}
     base_epoch = latest_base(spark, path, before_epoch)
     if base_epoch is None:
-        return _read_marked(spark, path, schema, partition_by, done)
-    base_done = done_attempts(spark, f"{path}/_base")
-    base = _read_marked(spark, f"{path}/_base", schema, partition_by, {base_epoch: base_done[base_epoch]})
-    later = _read_marked(spark, path, schema, partition_by, {e: a for e, a in done.items() if e > base_epoch})
+        return _read_marked(spark, path, schema, partition_by, done_attempts(spark, path, None, before_epoch))
+    base_done = done_attempts(spark, f"{path}/_base", base_epoch, base_epoch + 1)
+    base = _read_marked(spark, f"{path}/_base", schema, partition_by, base_done)
+    later = _read_marked(spark, path, schema, partition_by, done_attempts(spark, path, base_epoch + 1, before_epoch))
     return base.unionByName(later)
 
 
@@ -165,7 +200,7 @@ def read_set(spark: SparkSession, path: str, key: str, schema: T.StructType,
     return first.select(*[F.col(f"v.{f.name}").alias(f.name) for f in schema.fields])
 
 
-_COMMIT = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("max_ts", T.TimestampType())])
+COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("max_ts", T.TimestampType())])
 
 
 def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ts=None) -> None:
@@ -178,7 +213,7 @@ def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ts=None) ->
 
 def committed_epochs(spark: SparkSession, path: str, before_epoch: int | None = None) -> DataFrame:
     """Committed epochs with the latest event time recorded by each."""
-    return read_log(spark, f"{path}/_commits", _COMMIT, before_epoch=before_epoch)
+    return read_log(spark, f"{path}/_commits", COMMIT_SCHEMA, before_epoch=before_epoch)
 
 
 def replace_snapshot(df: DataFrame, path: str, epoch_id: int, max_ts=None) -> None:
@@ -188,11 +223,10 @@ def replace_snapshot(df: DataFrame, path: str, epoch_id: int, max_ts=None) -> No
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest committed snapshot (no rows before the first commit)."""
-    committed = done_attempts(spark, f"{path}/_commits")
-    marked = {e: a for e, a in done_attempts(spark, path).items() if e in committed}
-    if not marked:
+    """The newest committed snapshot (no rows before the first commit). An epoch's
+    snapshot is stored before its commit, so the newest commit has its rows."""
+    newest = newest_done(spark, f"{path}/_commits")
+    if newest is None:
         return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
-    newest = max(marked)
-    rows = _read_marked(spark, path, schema, None, {newest: marked[newest]})
+    rows = _read_marked(spark, path, schema, None, done_attempts(spark, path, newest, newest + 1))
     return rows.select(*[f.name for f in schema.fields])

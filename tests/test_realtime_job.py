@@ -223,3 +223,21 @@ def test_micro_batches_equal_static_form_on_odd_tables(spark, data_root):
     state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
     _run(spark, watched, state_dir, rt.AdJobConfig(threshold=THRESHOLD))
     _check_outputs(spark, data_dir, state_dir)
+
+
+def test_markers_span_folder_boundaries(spark):
+    from pyspark.sql import types as T
+
+    path = tempfile.mkdtemp(prefix="shoplens-markers-") + "/c"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    for epoch in (998, 999, 1000, 1001):
+        state.increment_counters(spark.createDataFrame([("x", epoch)], schema), path, epoch)
+    assert sorted(state.done_attempts(spark, path)) == [998, 999, 1000, 1001]
+    assert sorted(state.done_attempts(spark, path, 999, 1001)) == [999, 1000]
+    assert state.newest_done(spark, path) == 1001
+    assert state.newest_done(spark, path, before_epoch=1000) == 999
+    total = state.read_counters(spark, path, ["k"], schema, value="v", before_epoch=1001).first().v
+    assert total == 998 + 999 + 1000
+    state.compact(state.read_counters(spark, path, ["k"], schema, value="v", before_epoch=1000), path, 999)
+    assert state.latest_base(spark, path) == 999
+    assert state.read_counters(spark, path, ["k"], schema, value="v").first().v == 998 + 999 + 1000 + 1001
