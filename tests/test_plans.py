@@ -39,3 +39,11 @@ def test_top_n_is_limited_before_the_shuffle(spark, data_root):
     plan = _plan(offline.top_sessions_per_category(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_action_typing_runs_in_generated_code(spark, data_root):
+    from shoplens.sources import read_actions
+
+    plan = _plan(read_actions(spark, f"{data_root}/sf0.001/user_visit_action.parquet"))
+    project = [line for line in plan.splitlines() if "Project [" in line]
+    assert project and all(line.lstrip(" +-:").startswith("*(") for line in project)
