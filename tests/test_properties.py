@@ -70,7 +70,9 @@ lines = st.lists(st.one_of(st.integers(0, 10**20).map(str), words), min_size=0,
 def test_parse_and_rejects_split_every_record(spark, values):
     t = dt.datetime(2026, 10, 26, tzinfo=dt.timezone.utc)
     recs = records_df(spark, [record(i, v, t) for i, v in enumerate(values)])
-    parsed = {r.log_offset: [r.area, r.city, r.user_id, r.ad_id] for r in parse_ad_log(recs).collect()}
+    # Times past year 9999 parse in Spark but have no Python datetime, so ts stays in Spark.
+    fields = parse_ad_log(recs).select("log_offset", "area", "city", "user_id", "ad_id")
+    parsed = {r.log_offset: [r.area, r.city, r.user_id, r.ad_id] for r in fields.collect()}
     rejected = {r.log_offset for r in reject_ad_records(recs).collect()}
     for i, v in enumerate(values):
         expected = python_parse(v)
