@@ -200,13 +200,14 @@ def read_set(spark: SparkSession, path: str, key: str, schema: T.StructType,
     return first.select(*[F.col(f"v.{f.name}").alias(f.name) for f in schema.fields])
 
 
-COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("max_ts", T.TimestampType())])
+COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("max_ms", T.LongType())])
 
 
-def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ts=None) -> None:
-    """Record that an epoch's output is complete, with the latest event time seen."""
+def commit_epoch(spark: SparkSession, path: str, epoch_id: int, max_ms: int | None = None) -> None:
+    """Record that an epoch's output is complete, with the latest event time seen so
+    far in epoch milliseconds."""
     marker = spark.range(1).select(
-        F.lit(True).alias("committed"), F.lit(max_ts).cast("timestamp").alias("max_ts")
+        F.lit(True).alias("committed"), F.lit(max_ms).cast("long").alias("max_ms")
     )
     write_epoch(marker, f"{path}/_commits", epoch_id)
 
@@ -216,10 +217,10 @@ def committed_epochs(spark: SparkSession, path: str, before_epoch: int | None =
     return read_log(spark, f"{path}/_commits", COMMIT_SCHEMA, before_epoch=before_epoch)
 
 
-def replace_snapshot(df: DataFrame, path: str, epoch_id: int, max_ts=None) -> None:
+def replace_snapshot(df: DataFrame, path: str, epoch_id: int, max_ms: int | None = None) -> None:
     """Publish ``df`` as the whole result, replacing the previous one, even when empty."""
     write_epoch(df, path, epoch_id)
-    commit_epoch(df.sparkSession, path, epoch_id, max_ts)
+    commit_epoch(df.sparkSession, path, epoch_id, max_ms)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -241,3 +241,15 @@ def test_markers_span_folder_boundaries(spark):
     state.compact(state.read_counters(spark, path, ["k"], schema, value="v", before_epoch=1000), path, 999)
     assert state.latest_base(spark, path) == 999
     assert state.read_counters(spark, path, ["k"], schema, value="v").first().v == 998 + 999 + 1000 + 1001
+
+
+def test_far_future_click_times_do_not_stop_the_job(spark):
+    """A record whose time parses but lies past year 9999 (made up for the test)."""
+    from tests.rows import record, records_df, utc
+
+    t = utc(2026, 10, 26, 10, 0, 0)
+    recs = records_df(spark, [record(0, "253402300800000 north p u1 1", t), record(1, "1792974017528 north p u2 2", t)])
+    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
+    rt.process_ad_batch(recs, 0, rt.AdJobTables(state_dir), rt.AdJobConfig())
+    assert rt.read_serving(spark, state_dir).count() == 2
+    assert [r.ad_id for r in rt.read_trend(spark, state_dir).collect()] == ["1"]
