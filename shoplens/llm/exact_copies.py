@@ -80,6 +80,11 @@ def identify(rows: DataFrame, text: str, block_bytes: int = BLOCK_BYTES, fingerp
     return out
 
 
+def bare_text(text: str) -> Column:
+    """The text without white space; null counts as empty."""
+    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"\s+", "")
+
+
 def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES,
                 fingerprint: Callable[..., Column] = F.xxhash64) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
@@ -89,12 +94,11 @@ def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", block_b
     ``[\\x20\\x09-\\x0D]``; null counts as empty. Of equal texts the one with most code points
     stays, then the smallest id; of fully repeated rows exactly one stays. Other columns of
     ``docs`` are not read, so their names cannot clash."""
-    bare = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"\s+", "")
     rows = docs.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.col(id).alias("doc_id"),
         F.length(F.coalesce(F.col(text), F.lit(""))).alias("length"),
-        bare.alias("bare"),
+        bare_text(text).alias("bare"),
     ).withColumn("text_sha256", F.sha2(F.encode("bare", "utf-8"), 256))
     named = identify(rows, "bare", block_bytes, fingerprint)
     best = F.max(F.struct("length", (-F.col("doc_id")).alias("a"), (-F.col("row_id")).alias("b"))).alias("best")

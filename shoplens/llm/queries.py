@@ -3,11 +3,33 @@ settings. Each takes a session and the folder and returns one row per document o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from shoplens.llm import exact_copies, mixing, quality
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
 from shoplens.llm.storage import read_columns
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _held_out(folds: int) -> Column:
+    """Rows kept out of training: one fold by the checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 1
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = read_columns(spark, folder, "pages", "page_id", "url", "html")
+    found = main_text.extract_main_text(pages, main_text.train_labeller(pages))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document and whether it is kept."""
@@ -22,6 +44,56 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_documents(read_columns(spark, folder, "documents", "doc_id", "source", "text"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity and grade of each document's toxicity."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    return toxicity.grade_toxicity(docs, toxicity.learn_toxicity(docs, read_columns(spark, folder, "labels", "doc_id", "toxic")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % common runs of four words."""
+    return similar.similar_groups(read_columns(spark, folder, "documents", "doc_id", "text"), width=4, percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learnt from two thirds of those with a language."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text", "lang")
+    prototypes = languages.learn_languages(docs.where(~_held_out(3)))
+    return languages.predict_languages(docs, prototypes).select("doc_id", _held_out(3).alias("held_out"), "lang_pred", "score")
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are equal but for white space, and which of them stays."""
     return exact_copies.mark_copies(read_columns(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a bigram model of four fifths of them."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    model = ngram_model.learn_model(docs.where(~_held_out(5)))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", _held_out(5).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity",
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document, and digests of its token ids and of their decoded text."""
+    path = tokenizer_path()
+    encoded = bpe.encode_documents(read_columns(spark, folder, "documents", "doc_id", "text"), path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.encode(F.array_join(F.col("ids").cast("array<string>"), ","), "utf-8"), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = bpe.decode_documents(encoded, path, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "utf-8"), 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one already holds, and a digest of what is left."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return passages.remove_repeats(docs).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )

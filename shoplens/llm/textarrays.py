@@ -17,6 +17,8 @@ BLOCK_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Every ASCII byte but the letters; bytes of other scripts count as letters.
+NOT_A_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,10 +63,10 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
         row = stop
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def find_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = _IS_SPACE) -> Words:
     """Word bounds of every row of a block."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~separators[data]
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     heads = bounds[:-1][bounds[:-1] < len(data)]
@@ -95,12 +97,17 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def hash_words(data: np.ndarray, words: Words, fold_case: bool = True) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, with A-Z read as a-z if ``fold_case``."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if fold_case else _VALUES)[data] * power[: len(data)], out=sums[1:])
-    return mix64((sums[words.end] - sums[words.start]) * inverse[words.start])
+    np.cumsum(values[data] * power[: len(data)], out=sums[1:])
+    return mix64((sums[end] - sums[start]) * inverse[start])
+
+
+def hash_words(data: np.ndarray, words: Words, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, with A-Z read as a-z if ``fold_case``."""
+    return hash_spans(data, words.start, words.end, _LOWER_VALUES if fold_case else _VALUES)
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
