@@ -117,8 +117,11 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         F.aggregate("good_lines", F.lit(0).cast("long"), lambda total, x: total + F.length(x)).alias("good_chars"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return counted.select(
-        "row", "clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    verdict = F.struct(
+        "clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (F.col("good_chars") >= (1 - LOST_SHARE) * F.col("line_chars"))).alias("kept"),
     )
+    # Through an array of one, as a filter on the verdict would otherwise be moved below all
+    # steps above and compute each of them again for every word.
+    return counted.select("row", F.explode(F.array(verdict)).alias("verdict")).select("row", "verdict.*")
