@@ -25,10 +25,12 @@ def is_flow_step(flow=DEFAULT_FLOW) -> Column:
     return F.struct("from_page", "to_page").isin(*steps)
 
 
-def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_seconds: int = 3600) -> DataFrame:
+def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_seconds: int = 3600,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair every action with the next action of its session, ordered by
     ``action_time`` then ``tiebreak``. All action kinds pair, before any flow filter,
-    and pairs cross midnight. A session's last action gives no pair.
+    and pairs cross midnight. A session's last action gives no pair. Columns named in
+    ``carry`` are kept from the first action, and order actions that tie otherwise.
 
     A session is cut into time buckets of ``bucket_seconds`` so that no single task
     has to hold a whole session: actions pair within their (session, bucket), and
@@ -37,9 +39,9 @@ def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_secon
     Even a session holding a large share of all actions is spread over many tasks."""
     bucket = F.floor(F.unix_seconds("action_time") / F.lit(bucket_seconds)).cast("long")
     rows = actions.select(
-        "session_id", "page_id", "action_time", F.col(tiebreak).alias("_tiebreak"), bucket.alias("_bucket")
+        "session_id", "page_id", "action_time", F.col(tiebreak).alias("_tiebreak"), bucket.alias("_bucket"), *carry
     )
-    inner = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "_tiebreak")
+    inner = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "_tiebreak", *carry)
     paired = rows.select(
         "session_id",
         "_tiebreak",
@@ -48,13 +50,14 @@ def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_secon
         F.lead("page_id").over(inner).alias("next_page"),
         F.lead("action_time").over(inner).alias("next_time"),
         F.lag("action_time").over(inner).isNull().alias("_first"),
+        *carry,
     )
     within = paired.where(F.col("next_time").isNotNull()).select(
-        "session_id", "from_page", F.col("next_page").alias("to_page"), "from_time", F.col("next_time").alias("to_time")
+        "session_id", "from_page", F.col("next_page").alias("to_page"), "from_time", F.col("next_time").alias("to_time"), *carry
     )
     edges = paired.where(F.col("_first") | F.col("next_time").isNull())
     # Among equal times a bucket's first action sorts before its last one.
-    outer = Window.partitionBy("session_id").orderBy("from_time", "_tiebreak", F.col("_first").desc())
+    outer = Window.partitionBy("session_id").orderBy("from_time", "_tiebreak", *carry, F.col("_first").desc())
     stitched = (
         edges.select(
             "session_id",
@@ -63,9 +66,10 @@ def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_secon
             F.col("next_time").isNull().alias("_last"),
             F.lead("from_page").over(outer).alias("to_page"),
             F.lead("from_time").over(outer).alias("to_time"),
+            *carry,
         )
         .where(F.col("_last") & F.col("to_time").isNotNull())
-        .select("session_id", "from_page", "to_page", "from_time", "to_time")
+        .select("session_id", "from_page", "to_page", "from_time", "to_time", *carry)
     )
     return within.unionByName(stitched)
 
@@ -105,3 +109,13 @@ def page_conversion_rates(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
         "visit_count",
         (F.col("transition_count") / F.col("visit_count")).alias("ratio"),
     )
+
+
+def daily_conversion_rates(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
+    """As :func:`page_conversion_rates`, for each logged day: a transition belongs to the
+    ``date`` of its first action. Steps not taken on a day give no row."""
+    steps = filter_flow(page_transitions(actions, carry=("date",)), flow)
+    transitions = steps.groupBy("date", "from_page", "to_page").agg(F.count(F.lit(1)).alias("transition_count"))
+    visits = actions.groupBy("date", F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("visit_count"))
+    ratio = (F.col("transition_count") / F.col("visit_count")).alias("ratio")
+    return transitions.join(visits, ["date", "from_page"]).select("date", "from_page", "to_page", "transition_count", "visit_count", ratio)

@@ -15,10 +15,11 @@ from shoplens.functions.ids import split_ids as split_id_list
 from shoplens.operators import actions as act
 from shoplens.operators import categories, pageflow, regional
 from shoplens.operators.pageflow import DEFAULT_FLOW
+from shoplens.session import new_run_folder
 from shoplens.sinks import jdbc, warehouse
 
-# Conditions the category jobs run with unless told otherwise: logged dates and user
-# ages, both inclusive.
+# Conditions the category jobs run with when none is given at all: logged dates and user
+# ages, both inclusive. With any condition given, the others are no bound.
 DEFAULT_CONDITIONS = {"start_date": "2026-10-08", "end_date": "2026-10-28", "start_age": 20, "end_age": 50}
 
 
@@ -57,6 +58,20 @@ def read_actions(spark: SparkSession, data_dir: str, quarantine: str | None = No
     return sources.type_actions(raw)
 
 
+def action_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Rows of a raw action delivery whose date or time does not parse, as stored in the
+    quarantine table (without ``quarantine``, a new one below the job-state root)."""
+    raw = sources.read_raw_actions(spark, sources.table_path(data_dir, "action_delivery"))
+    quarantine = quarantine or new_run_folder(spark, "action-rejects")
+    run_id = write_quarantine(sources.action_rejects(raw), quarantine)
+    return spark.read.schema(raw.schema).parquet(f"{quarantine}/run={run_id}")
+
+
+def daily_page_conversion(spark: SparkSession, data_dir: str, flow=DEFAULT_FLOW) -> DataFrame:
+    """Per logged day and flow step, transitions divided by actions on its first page."""
+    return pageflow.daily_conversion_rates(_actions(spark, data_dir), flow)
+
+
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user account."""
     return _users(spark, data_dir)
@@ -84,8 +99,9 @@ def split_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_actions(spark: SparkSession, data_dir: str, **conditions) -> DataFrame:
-    """Actions of known users meeting the job's date and age conditions, with age."""
-    cond = {**DEFAULT_CONDITIONS, **conditions}
+    """Actions of known users meeting the date and age conditions, with age. A condition
+    left out is no bound; without any, the category jobs' usual ones hold."""
+    cond = conditions or DEFAULT_CONDITIONS
     path = sources.table_path(data_dir, "user_visit_action")
     logged = sources.read_actions(spark, path, cond.get("start_date"), cond.get("end_date"))
     return act.filter_actions(logged, _users(spark, data_dir), **cond)

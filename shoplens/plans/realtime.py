@@ -133,21 +133,14 @@ def apply_blacklist_feedback(spark: SparkSession, data_dir: str, threshold: int
 
 # The real-time job, run over the table.
 
-_RUNS: dict[tuple, str] = {}
-
-
 def run_job_over_table(spark: SparkSession, data_dir: str, config: rt.AdJobConfig = rt.AdJobConfig(),
                        state_dir: str | None = None) -> str:
     """Run the real-time job over the stored topic until it is consumed; returns the
-    folder holding its tables. Runs with the same inputs in one session are reused."""
-    key = (spark.sparkContext.applicationId, data_dir, config, state_dir)
-    if key in _RUNS:
-        return _RUNS[key]
+    folder holding its tables."""
     root = new_run_folder(spark, "ad-job", state_dir)
     stream = sources.read_ad_stream(spark, source="parquet", path=sources.table_path(data_dir, "ad_click_log"))
     query = rt.run_ad_pipeline(stream, root, trigger=None, config=config)
     query.awaitTermination()
-    _RUNS[key] = root
     return root
 
 

@@ -30,7 +30,6 @@ def read_ad_stream(
     source: str = "kafka",
     options: dict[str, str] | None = None,
     path: str | None = None,
-    dedupe_delay: str = "1 hour",
 ) -> DataFrame:
     """Subscribe to the ad-click records as a stream of raw text with position and
     arrival time.
@@ -38,8 +37,8 @@ def read_ad_stream(
     ``source="kafka"`` reads topic ``ads_log`` (override with ``subscribe``) from the
     latest offset, as a live job does; each Kafka position is delivered once. Any other
     ``source`` is a file format read from ``path`` in the record schema, earliest file
-    first; there repeated positions are dropped with a watermark on arrival time, so
-    the deduplication state stays bounded. Restarts resume from the query checkpoint.
+    first; there every position is delivered once, however late its file arrives, so the
+    stream remembers all positions it has seen. Restarts resume from the query checkpoint.
     """
     opts = dict(options or {})
     if source == "kafka":
@@ -58,11 +57,7 @@ def read_ad_stream(
         opts.setdefault("pathGlobFilter", name)
         path = folder
     stream = spark.readStream.schema(schemas.AD_RECORDS).options(**opts).format(source).load(path)
-    return (
-        stream.select([F.col(f.name).cast(f.dataType) for f in schemas.AD_RECORDS.fields])
-        .withWatermark("arrival_time", dedupe_delay)
-        .dropDuplicatesWithinWatermark(POSITION)
-    )
+    return stream.select([F.col(f.name).cast(f.dataType) for f in schemas.AD_RECORDS.fields]).dropDuplicates(POSITION)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

@@ -36,11 +36,13 @@ def read_raw_actions(spark: SparkSession, name_or_path: str) -> DataFrame:
 
 
 def _parsed_date(raw: DataFrame):
-    return F.try_to_date(raw["date"], "yyyy-MM-dd")
+    exact = raw["date"].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    return F.when(exact, F.try_to_date(raw["date"], "yyyy-MM-dd"))
 
 
 def _parsed_time(raw: DataFrame):
-    return parse_utc_wall_time(raw["action_time"])
+    exact = raw["action_time"].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, parse_utc_wall_time(raw["action_time"]))
 
 
 def type_actions(raw: DataFrame) -> DataFrame:
