@@ -50,7 +50,16 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> li
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget >= total:
         return list(counts)
-    take = [0 if n == 0 else c * budget // total for n, c in zip(lengths, counts)]
+    words = lambda take: sum(n * t for n, t in zip(lengths, take))
+    take = _close_gap(lengths, counts, budget, [0 if n == 0 else c * budget // total for n, c in zip(lengths, counts)])
+    if words(take) < budget <= WINDOW:
+        # Few documents: the proportional shares themselves may stand in the way.
+        take = max(take, _close_gap(lengths, counts, budget, [0] * len(lengths)), key=words)
+    return take
+
+
+def _close_gap(lengths: Sequence[int], counts: Sequence[int], budget: int, take: list[int]) -> list[int]:
+    """Add to ``take`` until its words are as near to ``budget`` as the counts left allow."""
     left = budget - sum(n * t for n, t in zip(lengths, take))
     order = sorted((i for i, n in enumerate(lengths) if n), key=lambda i: -lengths[i])
     for i in order:
