@@ -26,6 +26,7 @@ REMEMBERED_WORDS = 300_000
 SPECULATED_BYTES = 64
 _ROW_BLOCK = 256
 _NEVER = 1 << 40
+_NO_MERGE = (_NEVER, -1)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -74,6 +75,14 @@ class BytePairs:
         """Exact encoding: join the pair of lowest rank, leftmost first, until none is left."""
         ids = [self.byte_id[b] for b in word]
         n = len(ids)
+        if n <= SPECULATED_BYTES:  # too short for a queue to pay
+            while len(ids) > 1:
+                steps = [self.merges.get(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
+                if (best := min(steps)) is _NO_MERGE:
+                    break
+                at = steps.index(best)
+                ids[at : at + 2] = [best[1]]
+            return ids
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         queue = [(*self.merges[p], i, *p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         queue = [(rank, i, a, b, joined) for rank, joined, i, a, b in queue]
