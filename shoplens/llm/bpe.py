@@ -11,6 +11,7 @@ import json
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -26,7 +27,10 @@ REMEMBERED_WORDS = 300_000
 SPECULATED_BYTES = 64
 _ROW_BLOCK = 256
 _NEVER = 1 << 40
-_NO_MERGE = (_NEVER, -1)
+#: Stands between words; it is no byte, so no token holds it.
+_BORDER = "\u0100"
+#: Words merged side by side.
+_MERGED_AT_ONCE = 8192
 
 
 def _byte_letters() -> dict[str, int]:
@@ -51,7 +55,9 @@ class BytePairs:
         for token, i in added.items():
             self.content[i] = token.encode()
         self.added = added
-        self.byte_id = {b: vocab[c] for c, b in letters.items()}
+        self.byte_id = np.zeros(256, np.int64)
+        self.byte_id[list(letters.values())] = [vocab[c] for c in letters]
+        self.vocab_ids = sorted(vocab.values())
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         self.left, self.right, self.rank = (np.full(size, -1, np.int64) for _ in range(3))
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -60,29 +66,40 @@ class BytePairs:
             self.merges[vocab[a], vocab[b]] = rank, joined
             if self.rank[joined] < 0:
                 self.left[joined], self.right[joined], self.rank[joined] = vocab[a], vocab[b], rank
-        # A token is proposed only if merging its own bytes gives it back.
-        self.id_of = {self.content[i]: i for i in vocab.values() if self.content[i] and self.merge(self.content[i]) == [i]}
-        self.longest = max(map(len, self.id_of))
-        self.known_pairs: dict[int, bool] = {}
 
     @cached_property
-    def _merge_table(self) -> tuple[np.ndarray, np.ndarray]:
+    def _proposed(self) -> ahocorasick.Automaton:
+        """Finds the tokens that may be proposed: those that merging their own bytes gives back."""
+        found = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        ids = [i for i in self.vocab_ids if self.content[i]]
+        for i, merged in zip(ids, self.merge_words([self.content[i] for i in ids])):
+            if merged == np.int32(i).tobytes():
+                found.add_word(self.content[i].decode("latin-1"), i)
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def _merge_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs that merge, in order, their ranks, and the token that each rank makes."""
         keys = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        ranks = np.array([r for r, _ in self.merges.values()], np.int64)
+        made = np.zeros(ranks.max(initial=0) + 1, np.int64)
+        made[ranks] = [joined for _, joined in self.merges.values()]
         order = np.argsort(keys)
-        return np.append(keys[order], np.iinfo(np.int64).max), np.append(np.array([r for r, _ in self.merges.values()])[order], _NEVER)
+        return np.append(keys[order], np.iinfo(np.int64).max), np.append(ranks[order], _NEVER), made
+
+    def _ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The rank at which each pair merges; pairs with a negative id never do."""
+        keys, ranks, _ = self._merge_table
+        key = np.where((first >= 0) & (second >= 0), first << 32 | second, -1)
+        at = np.searchsorted(keys, key)
+        return np.where(keys[at] == key, ranks[at], _NEVER)
 
     def merge(self, word: bytes) -> list[int]:
-        """Exact encoding: join the pair of lowest rank, leftmost first, until none is left."""
-        ids = [self.byte_id[b] for b in word]
+        """Exact encoding of a long word: join the pair of lowest rank, leftmost first, until
+        none is left."""
+        ids = self.byte_id[np.frombuffer(word, np.uint8)].tolist()
         n = len(ids)
-        if n <= SPECULATED_BYTES:  # too short for a queue to pay
-            while len(ids) > 1:
-                steps = [self.merges.get(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
-                if (best := min(steps)) is _NO_MERGE:
-                    break
-                at = steps.index(best)
-                ids[at : at + 2] = [best[1]]
-            return ids
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         queue = [(*self.merges[p], i, *p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         queue = [(rank, i, a, b, joined) for rank, joined, i, a, b in queue]
@@ -101,16 +118,51 @@ class BytePairs:
                     heapq.heappush(queue, (rank, x, *pair, to))
         return [i for i in ids if i >= 0]
 
-    def propose(self, word: bytes) -> list[int]:
-        """Greedy longest match."""
-        ids, at, n = [], 0, len(word)
-        while at < n:
-            end = min(n, at + self.longest)
-            while (token := self.id_of.get(word[at:end])) is None:
-                end -= 1
-            ids.append(token)
-            at = end
-        return ids
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """Exact encoding of many words, as 32-bit ids; short ones are merged side by side."""
+        out = [b""] * len(words)
+        by_length = sorted((i for i in range(len(words)) if len(words[i]) <= SPECULATED_BYTES), key=lambda i: len(words[i]))
+        for i, word in enumerate(words):
+            if len(word) > SPECULATED_BYTES:
+                out[i] = np.array(self.merge(word), np.int32).tobytes()
+        for start in range(0, len(by_length), _MERGED_AT_ONCE):
+            chosen = by_length[start : start + _MERGED_AT_ONCE]
+            for i, ids in zip(chosen, self._merge_side_by_side([words[i] for i in chosen])):
+                out[i] = ids
+        return out
+
+    def _merge_side_by_side(self, words: list[bytes]) -> list[bytes]:
+        """One row of tokens per word; each step joins the next pair of every row."""
+        made = self._merge_table[2]
+        length = np.array([len(w) for w in words])
+        ids = np.full((len(words), length.max(initial=0) + 2), -1)
+        ids[np.arange(ids.shape[1]) < length[:, None]] = self.byte_id[np.frombuffer(b"".join(words), np.uint8)]
+        ranks = self._ranks(ids[:, :-1], ids[:, 1:])
+        out, row = [b""] * len(words), np.arange(len(words))
+        while len(row):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(row)), at]
+            done = best == _NEVER
+            for i, tokens, n in zip(row[done].tolist(), ids[done].astype(np.int32), length[done].tolist()):
+                out[i] = tokens[:n].tobytes()
+            row, ids, ranks, length, at, best = (x[~done] for x in (row, ids, ranks, length, at, best))
+            here, columns = np.arange(len(row)), np.arange(ids.shape[1] - 1)
+            ids[here, at] = made[best]
+            # What lies right of the joined pair moves one place to the left.
+            ids = np.take_along_axis(ids, columns + (columns > at[:, None]), axis=1)
+            ranks = np.take_along_axis(ranks, columns[:-1] + (columns[:-1] > at[:, None]), axis=1)
+            ranks[here, at] = self._ranks(ids[here, at], ids[here, at + 1])
+            left = np.maximum(at - 1, 0)
+            ranks[here, left] = self._ranks(ids[here, left], ids[here, left + 1])
+            length = length - 1
+        return out
+
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match: the tokens of all words in a row, and the word of each."""
+        text = "".join([word.decode("latin-1") + _BORDER for word in words])
+        found = np.array(list(self._proposed.iter_long(text)), np.int64).reshape(-1, 2)
+        borders = np.cumsum([len(word) + 1 for word in words]) - 1
+        return found[:, 1], np.searchsorted(borders, found[:, 0])
 
     def stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether merging leaves each pair of adjacent tokens as it is.
@@ -118,41 +170,30 @@ class BytePairs:
         The pieces that ever touch the border are the right ends of the first token and the
         left ends of the second. A piece lasts until the merge that makes the next larger one;
         the border falls if two such pieces merge before either is gone."""
-        keys, ranks = self._merge_table
         apart = np.ones(len(first), bool)
         a, a_gone = first, np.full(len(first), _NEVER)
         while (a >= 0).any():
             b, b_gone = second, np.full(len(first), _NEVER)
             while (live := (a >= 0) & (b >= 0)).any():
-                key = np.where(live, a << 32 | b, -1)
-                at = np.searchsorted(keys, key)
-                rank = np.where(keys[at] == key, ranks[at], _NEVER)
+                rank = self._ranks(a, b)
                 apart &= ~((rank < a_gone) & (rank <= b_gone) & (rank < _NEVER))
                 b, b_gone = np.where(b >= 0, self.left[b], -1), np.where(b >= 0, self.rank[b], 0)
             a, a_gone = np.where(a >= 0, self.right[a], -1), np.where(a >= 0, self.rank[a], 0)
         return apart
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Tokens of each word."""
-        out, guesses = {}, {}
-        for word in words:
-            content = word.encode()
-            if len(content) > SPECULATED_BYTES:
-                out[word] = self.merge(content)
-            else:
-                guesses[word] = self.propose(content)
-        pairs = {a << 32 | b for ids in guesses.values() for a, b in zip(ids, ids[1:])} - self.known_pairs.keys()
-        if pairs:
-            keys = np.fromiter(pairs, np.int64, len(pairs))
-            if len(self.known_pairs) > 4 * REMEMBERED_WORDS:
-                self.known_pairs = {}
-                return out | self.encode_words(guesses)
-            self.known_pairs.update(zip(keys.tolist(), self.stay_apart(keys >> 32, keys & 0xFFFFFFFF).tolist()))
-        known = self.known_pairs
-        for word, ids in guesses.items():
-            right = all(known[a << 32 | b] for a, b in zip(ids, ids[1:]))
-            out[word] = ids if right else self.merge(word.encode())
-        return out
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The tokens of each word, as 32-bit ids."""
+        contents = {word: word.encode() for word in words}
+        short = [word for word, content in contents.items() if len(content) <= SPECULATED_BYTES]
+        ids, owner = self.propose([contents[word] for word in short])
+        inside = owner[1:] == owner[:-1]
+        pairs, place = np.unique((ids[:-1] << 32 | ids[1:])[inside], return_inverse=True)
+        apart = self.stay_apart(pairs >> 32, pairs & 0xFFFFFFFF)[place]
+        right = np.bincount(owner[1:][inside][~apart], minlength=len(short)) == 0
+        buffer, ends = ids.astype(np.int32).tobytes(), [0, *(4 * np.cumsum(np.bincount(owner, minlength=len(short)))).tolist()]
+        out = {word: buffer[start:stop] for word, start, stop, ok in zip(short, ends, ends[1:], right.tolist()) if ok}
+        rest = [word for word in contents if word not in out]
+        return out | dict(zip(rest, self.merge_words([contents[word] for word in rest])))
 
 
 _loaded: dict[int, BytePairs] = {}
@@ -197,7 +238,7 @@ def encode_documents(docs: DataFrame, path: str, id: str = "doc_id", text: str =
                 if len(memory) > REMEMBERED_WORDS:
                     memory = {}
                 new = set().union(*split) - memory.keys() - fixed.keys()
-                memory.update((w, np.array(ids, np.int32).tobytes()) for w, ids in pairs.encode_words(new).items())
+                memory.update(pairs.encode_words(new))
                 memory.update(fixed)
                 rows = [b"".join([memory[w] for w in words]) for words in split]
                 bounds = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
