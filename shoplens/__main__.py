@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 
 from shoplens.plans import jobs
-from shoplens.session import build_session
+from shoplens.session import build_session, fit_shuffles
 
 
 def _write(df, out: str | None) -> None:
@@ -37,17 +37,20 @@ def main(argv: list[str] | None = None) -> None:
     for p in (cat, flow, sub.choices["area-top-products"], sub.choices["area-top-names"]):
         p.add_argument("--data", required=True, help="folder holding <table>.parquet")
         p.add_argument("--out", help="folder for the result (Parquet); printed when absent")
+    for p in (cat, flow, sub.choices["area-top-products"]):
         p.add_argument("--jdbc-url", help="append rows to the job's relational table")
     ad = sub.add_parser("ad-job", help="the real-time ad-click job")
     ad.add_argument("--source", default="kafka", help="kafka, or a file format such as parquet")
     ad.add_argument("--path", help="watched folder for a file source")
     ad.add_argument("--option", action="append", default=[], help="source option key=value")
-    ad.add_argument("--state", help="folder for job state; defaults to spark.checkpoint.dir")
+    ad.add_argument("--state", required=True, help="folder for job state, the same at every restart")
     ad.add_argument("--trigger", default="3 seconds")
     ad.add_argument("--threshold", type=int, default=60)
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.job != "ad-job":
+        fit_shuffles(spark, args.data)
     if args.job == "category-jobs":
         conditions = {
             "start_date": args.start_date, "end_date": args.end_date,
@@ -64,13 +67,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "area-top-names":
         _write(jobs.area_product_name_top_three_job(spark, args.data), args.out)
     else:
-        from shoplens.session import state_root
         from shoplens.sources import read_ad_stream
         from shoplens.streaming.realtime import AdJobConfig, run_ad_pipeline
 
         options = dict(o.split("=", 1) for o in args.option)
         stream = read_ad_stream(spark, args.source, options, path=args.path)
-        query = run_ad_pipeline(stream, state_root(spark, args.state), trigger=args.trigger,
+        query = run_ad_pipeline(stream, args.state, trigger=args.trigger,
                                 config=AdJobConfig(threshold=args.threshold))
         query.awaitTermination()
 

@@ -15,9 +15,14 @@ def parse_utc_wall_time(col: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") ->
 
 
 def _in_zone(ts: Column, tz: str) -> Column:
-    # Wall-clock time of the instant in tz, as a zone-less timestamp, whatever the
-    # session time zone is.
-    return F.convert_timezone(F.current_timezone(), F.lit(tz), ts.cast("timestamp_ntz"))
+    # Wall-clock time of the instant in tz, as a zone-less timestamp. It is counted from the
+    # epoch, as the session's own wall time is ambiguous when its clocks go back.
+    micros, day = F.unix_micros(ts), 86_400_000_000
+    rest = F.pmod(micros, F.lit(day))
+    days = F.call_function("div", micros - rest, F.lit(day)).cast("int")
+    since = F.make_dt_interval(days, secs=(rest / 1_000_000).cast("decimal(18,6)"))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def event_day(ts: Column | str, tz: str = "UTC") -> Column:

@@ -29,8 +29,9 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ad_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream the topic table to a Parquet sink (every record once) and read it back."""
-    root = new_run_folder(spark, "ad-stream", state_dir)
+    """Stream the topic table to a Parquet sink (every record once) and read it back. A later
+    run with the same ``state_dir`` resumes where the last one stopped."""
+    root = state_dir.rstrip("/") if state_dir else new_run_folder(spark, "ad-stream")
     stream = sources.read_ad_stream(spark, source="parquet", path=sources.table_path(data_dir, "ad_click_log"))
     query = (
         stream.writeStream.format("parquet")

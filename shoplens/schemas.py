@@ -72,16 +72,3 @@ AD_RECORDS = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
-
-AD_CLICKS = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("arrival_time", T.TimestampType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("area", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("ad_id", T.StringType()),
-    ]
-)

@@ -20,14 +20,21 @@ JOB_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024**2, minimum: int = 8) -> int:
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024**2, minimum: int = 8, maximum: int = 50_000) -> int:
     """Initial shuffle partition count for a job reading ``input_bytes``.
 
     Adaptive execution merges small shuffle partitions after the fact but cannot
     split large ones (apart from skewed join sides), so the initial count must be
     sized for the biggest shuffle: about one partition per ``partition_bytes`` of
-    input. 100 TB of input gives about 800,000."""
-    return max(minimum, -(-int(input_bytes) // partition_bytes))
+    input, and no more than ``maximum``, which a driver can still keep track of."""
+    return min(maximum, max(minimum, -(-int(input_bytes) // partition_bytes)))
+
+
+def fit_shuffles(spark: SparkSession, folder: str) -> None:
+    """Set the session's shuffle partitions for a job that reads the tables in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(files.getContentSummary(path).getLength())))
 
 
 def build_session(

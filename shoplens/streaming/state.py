@@ -41,11 +41,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def _marker_buckets(spark: SparkSession, path: str) -> list[int]:
     fs, root = _fs(spark, f"{path}/{DONE}")
     if not fs.exists(root):
@@ -122,9 +117,18 @@ def _read_marked(spark: SparkSession, path: str, schema: T.StructType, partition
     full = _log_schema(schema, partition_by)
     if not epochs:
         return spark.createDataFrame(spark.sparkContext.emptyRDD(), full).drop(ATTEMPT)
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
-    marked = [F.struct(F.lit(e).cast("long").alias(EPOCH), F.lit(a).alias(ATTEMPT)) for e, a in sorted(epochs.items())]
-    return df.where(F.col(EPOCH).isin(list(epochs)) & F.struct(EPOCH, ATTEMPT).isin(*marked)).drop(ATTEMPT)
+    # Only these folders are listed, not those of epochs that a base has replaced.
+    folders = [f"{path}/{EPOCH}={e}/{ATTEMPT}={a}" for e, a in sorted(epochs.items())]
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).drop(ATTEMPT)
+
+
+def newest_planned(spark: SparkSession, checkpoint: str) -> int:
+    """The newest micro-batch that a streaming query's checkpoint knows of, -1 without any."""
+    fs, offsets = _fs(spark, f"{checkpoint}/offsets")
+    if not fs.exists(offsets):
+        return -1
+    names = [status.getPath().getName() for status in fs.listStatus(offsets)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
 def latest_base(spark: SparkSession, path: str, before_epoch: int | None = None) -> int | None:

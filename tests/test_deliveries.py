@@ -4,9 +4,11 @@ import datetime as dt
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shoplens import schemas, sources
-from shoplens.plans import offline
+from shoplens.functions import event_day, event_minute
+from shoplens.plans import offline, realtime
 
 
 def _is_time(text, pattern, form):
@@ -55,3 +57,24 @@ def test_stream_delivers_records_however_late_their_file_comes(spark, tmp_path):
     query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start(str(tmp_path / "out"))
     query.awaitTermination()
     assert sorted(r.log_offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(15))
+
+
+def test_stopped_stream_resumes_from_its_folder(spark, tmp_path):
+    # Made-up records; the second file comes while the stream is stopped.
+    topic, state = str(tmp_path / "data" / "ad_click_log.parquet"), str(tmp_path / "state")
+    for number in range(2):
+        rows = [(0, number * 5 + k, dt.datetime(2026, 10, 30, 12), "text") for k in range(5)]
+        spark.createDataFrame(rows, schemas.AD_RECORDS).coalesce(1).write.mode("append").parquet(topic)
+        delivered = realtime.read_ad_stream(spark, str(tmp_path / "data"), state)
+        assert sorted(r.log_offset for r in delivered.collect()) == list(range(number * 5 + 5))
+
+
+def test_labels_hold_when_the_sessions_clocks_go_back(spark):
+    times = spark.range(1).select(F.timestamp_seconds(F.lit(1793514600)).alias("ts"))  # 2026-11-01 06:30 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = times.select(event_day("ts").cast("string"), event_minute("ts"), event_minute("ts", "Asia/Tokyo")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-11-01", "06:30", "15:30")

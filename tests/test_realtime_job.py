@@ -253,3 +253,29 @@ def test_far_future_click_times_do_not_stop_the_job(spark):
     rt.process_ad_batch(recs, 0, rt.AdJobTables(state_dir), rt.AdJobConfig())
     assert rt.read_serving(spark, state_dir).count() == 2
     assert [r.ad_id for r in rt.read_trend(spark, state_dir).collect()] == ["1"]
+
+
+def test_compaction_survives_an_empty_batch_and_replaced_epochs_are_not_read(spark, split):
+    _, _, folders = split
+    tables = rt.AdJobTables(tempfile.mkdtemp(prefix="shoplens-state-"))
+    config = rt.AdJobConfig(threshold=THRESHOLD, compact_every=2)
+    for epoch, folder in enumerate([folders[0], None, folders[1], folders[2]]):
+        records = spark.read.parquet(folder or folders[0])
+        rt.process_ad_batch(records if folder else records.limit(0), epoch, tables, config)
+    assert state.latest_base(spark, tables.serving) == 2
+    files = state.read_log(spark, tables.serving, rt.SERVING_SCHEMA, "date").inputFiles()
+    assert files and all("/_base/epoch=2/" in f or "/serving/epoch=3/" in f for f in files)
+
+
+def test_state_refuses_a_checkpoint_that_is_behind_it(spark, split):
+    _, _, folders = split
+    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
+    rt.process_ad_batch(spark.read.parquet(folders[0]), 0, rt.AdJobTables(state_dir))
+    stream = sources.read_ad_stream(spark, source="parquet", path=folders[1])
+    with pytest.raises(ValueError, match="checkpoint"):
+        rt.run_ad_pipeline(stream, state_dir, trigger=None)
+
+
+def test_trend_lengths_are_whole_minutes():
+    with pytest.raises(ValueError, match="whole minutes"):
+        rt.AdJobConfig(trend_length="90 seconds")
