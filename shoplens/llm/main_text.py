@@ -134,7 +134,10 @@ def _moved(page: list[tuple[tuple[str, ...], str]], rng: np.random.Generator) ->
 
 def train_labeller(pages: DataFrame, html: str = "html", training_pages: int = TRAINING_PAGES, seed: int = 7) -> SequenceLabeller:
     """Train on at most ``training_pages`` pages, picked by a hash of their content."""
-    rows = pages.select(F.col(html).alias("html")).where("html is not null").orderBy(F.xxhash64("html")).limit(training_pages).collect()
+    hashed = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("hash")).where("html is not null")
+    # The hashes alone decide which pages travel.
+    last = hashed.select("hash").orderBy("hash").limit(training_pages).agg(F.max("hash")).first()[0]
+    rows = hashed.where(F.col("hash") <= F.lit(last)).orderBy("hash").limit(training_pages).collect()
     rng = np.random.default_rng(seed)
     blocks = [b for r in rows if (b := split_blocks(r.html))]
     labels = [[_stated(path) for path, _ in page] for page in blocks]
