@@ -1,8 +1,10 @@
-"""An interpolated, modified Kneser-Ney bigram model of words.
+"""An interpolated, modified Kneser-Ney model of words, each judged by the words before it.
 
-Spark counts words and word pairs. Each reducer merges the counts of one hash range and writes
-them as sorted arrays to the folder all executors share; scoring tasks map these files into
-memory, so executors on one machine hold one copy and read only the pages they touch."""
+Spark counts the words and numbers them, then counts runs of ``order`` words. From each length of
+runs follow the counts of the next shorter one: how many different words stand before a run. Each
+reducer merges the counts of one hash range and writes them as sorted arrays to the folder all
+executors share; scoring tasks map these files into memory, so executors on one machine hold one
+copy and read only the pages they touch."""
 
 from __future__ import annotations
 
@@ -18,32 +20,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
-from shoplens.llm.textarrays import find_words, hash_words, text_blocks
+from shoplens.llm.textarrays import find_words, hash_words, mix64, text_blocks
 from shoplens.session import state_root
 
 END = np.uint64(0xE17D_0000_0000_0001)
-#: Word pairs a task merges before it sends them on.
-_PAIRS_AT_ONCE = 3_000_000
-_SCHEMA = "kind string, part int, keys binary, counts binary"
+#: Tokens a task merges before it sends them on.
+_TOKENS_AT_ONCE = 3_000_000
+_SCHEMA = "part int, keys binary, counts binary"
+_ARROW = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
-class NgramModel(NamedTuple):
-    """Where the arrays are and the figures that hold for the whole model."""
+class Vocabulary(NamedTuple):
+    """Where the arrays are. Words are numbered from 1 by hash; ``first`` has the number of the
+    first word of each hash range, and one past the last word."""
 
     folder: str
-    parts: int
+    first: np.ndarray
+
+    @property
+    def parts(self) -> int:
+        return len(self.first) - 1
+
+
+class NgramModel(NamedTuple):
+    """The stored arrays and the figures that hold for the whole model."""
+
+    vocabulary: Vocabulary
     tokens: int
     words: int
     pair_types: int
-    pair_discounts: np.ndarray  # for counts 0, 1, 2 and more
-    word_discounts: np.ndarray
     word_backoff: float
+    discounts: list[np.ndarray]  # of runs of 1, 2, ... words: for counts 0, 1, 2 and more
 
 
-def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens (words, then one end, of every row), their contexts and rows. The
-    first word follows an end."""
+def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens (words, then one end, of every row) and their number per row."""
     words = find_words(data, bounds)
     n = np.diff(words.first) + 1
     ends = np.cumsum(n)
@@ -51,12 +62,26 @@ def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     inside = np.ones(len(tokens), bool)
     inside[ends - 1] = False
     tokens[inside] = hash_words(data, words)
-    context = np.concatenate([[END], tokens[:-1]])
-    return tokens, context, np.repeat(np.arange(len(n)), n)
+    return tokens, n
+
 
+def _runs(ids: np.ndarray, n: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` word numbers up to each token, one row per place. An end stands before the
+    first word of a text, and 0 before that."""
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(n) - n, n)
+    runs = np.zeros((order, len(ids)), np.uint32)
+    for back in range(order):
+        before = np.concatenate([np.full(back, ids[-1]), ids])[: len(ids)]
+        runs[order - 1 - back] = np.where(place >= back - 1, before, 0)
+    return runs
 
-def _pair(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return (context >> np.uint64(32) << np.uint64(32)) | (token >> np.uint64(32))
+
+def _hash(runs: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each column of word numbers."""
+    out = np.zeros(runs.shape[1], np.uint64)
+    for ids in runs:
+        out = mix64(out + ids)
+    return out
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -66,33 +91,44 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _pack(keys: np.ndarray) -> bytes:
     """Sorted keys byte plane by byte plane, whose long runs compress well in a shuffle."""
-    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.ascontiguousarray(keys).view(np.uint8).reshape(*keys.shape, -1).transpose(0, 2, 1).tobytes()
+
 
+def _unpack(packed: bytes, width: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(width, np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(kind)[:, :, 0]
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
+def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of ``keys`` in order and the sum of their counts."""
+    if not len(counts):
+        return keys, counts
+    order = np.lexsort(keys[::-1])
+    keys, counts = keys[:, order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+    return keys[:, first], np.add.reduceat(counts, first)
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order and the sum of their counts."""
-    key, count = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts])
-    order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat(count, first) if len(key) else count
 
+def _merge_rows(frame: pd.DataFrame, width: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.concatenate([_unpack(k, width, kind) for k in frame["keys"]], axis=1)
+    return _merge(keys, np.concatenate([_unpack(c, 1, np.int64)[0] for c in frame["counts"]]))
 
-def _send(kind: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
-    cuts = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
-    pieces = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+def _send(keys: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int) -> pd.DataFrame:
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    pieces = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pd.DataFrame({
-        "kind": kind,
-        "part": np.array([i for i, _, _ in pieces], np.int32),
-        "keys": [_pack(keys[a:b]) for _, a, b in pieces],
-        "counts": [counts[a:b].astype(np.int64).tobytes() for _, a, b in pieces],
+        "part": np.array([i for i, _ in pieces], np.int32),
+        "keys": [_pack(keys[:, at]) for _, at in pieces],
+        "counts": [_pack(counts[None, at].astype(np.int64)) for _, at in pieces],
     })
 
 
+def _figures(part: int, *figures: np.ndarray | int) -> pd.DataFrame:
+    return pd.DataFrame({"part": np.array([part], np.int32), "keys": [b""], "counts": [np.hstack(figures).astype(np.int64).tobytes()]})
+
+
 def _write(folder: str, name: str, array: np.ndarray) -> None:
     """Write under another name first, so that a repeated or lost attempt leaves no half file."""
     attempt = f"{folder}/{name}.{uuid.uuid4().hex}"
@@ -101,6 +137,55 @@ def _write(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(attempt, f"{folder}/{name}.npy")
 
 
+def _write_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """One byte per count; those that need more are listed apart."""
+    large = np.flatnonzero(counts >= 255)
+    _write(folder, f"large-{name}", np.stack([large, counts[large]]))
+    _write(folder, name, np.minimum(counts, 255).astype(np.uint8))
+
+
+@lru_cache(maxsize=4096)
+def _array(path: str) -> np.ndarray | None:
+    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+
+
+def _read_counts(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    counts = _array(f"{folder}/{name}.npy")[at].astype(np.int64)
+    if (big := counts == 255).any():
+        where, size = _array(f"{folder}/large-{name}.npy")
+        counts[big] = size[np.searchsorted(where, at[big])]
+    return counts
+
+
+def _lookup(array: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in a sorted array and whether each value is there."""
+    at = np.minimum(np.searchsorted(array, wanted), len(array) - 1)
+    return at, array[at] == wanted
+
+
+def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The hash ranges that ``keys`` touch, and the positions of their keys in rising order."""
+    order = np.argsort(keys)
+    cuts = np.searchsorted(_part(keys[order], parts), np.arange(parts + 1))
+    for part in np.flatnonzero(np.diff(cuts)):
+        yield part, order[cuts[part] : cuts[part + 1]]
+
+
+def _number(vocabulary: Vocabulary, tokens: np.ndarray, *columns: str) -> list[np.ndarray]:
+    """The number of each token (0: unknown) and its values in the named arrays."""
+    out = [np.zeros(len(tokens), np.int64) for _ in range(len(columns) + 1)]
+    for part, here in _by_part(tokens, vocabulary.parts):
+        words = _array(f"{vocabulary.folder}/words-{part}.npy")
+        if words is None:
+            continue
+        at, found = _lookup(words, tokens[here])
+        here, at = here[found], at[found]
+        out[0][here] = vocabulary.first[part] + at
+        for values, name in zip(out[1:], columns):
+            values[here] = _array(f"{vocabulary.folder}/{name}-{part}.npy")[at]
+    return out
+
+
 def _count_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
@@ -112,134 +197,170 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.05, k - 0.05) for k in (1, 2, 3))])
 
 
-def learn_model(docs: DataFrame, text: str = "text") -> NgramModel:
-    """Count every text of ``docs`` (null: empty) and store the model in a new folder below the
-    session's checkpoint folder, which must be mounted on all machines."""
-    spark = docs.sparkSession
-    root = state_root(spark)
-    if "://" in root and not root.startswith("file://"):
-        raise ValueError(f"the model is mapped into memory, so {root} must be a mounted folder")
-    folder = f"{root.removeprefix('file://').removeprefix('file:')}/ngram-model-{uuid.uuid4().hex[:12]}"
-    os.makedirs(folder)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _learn_words(docs: DataFrame, folder: str, parts: int) -> tuple[Vocabulary, int]:
+    """Store all distinct tokens with their counts; also returns the number of tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple[list, list]] = {"word": ([], []), "pair": ([], [])}
-        size = 0
+        held, size = [], 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for kind, (keys, counts) in held.items():
-                if keys:
-                    yield pa.RecordBatch.from_pandas(_send(kind, *_merge(keys, counts), parts), pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]), preserve_index=False)
-                    keys.clear(), counts.clear()
+        def flush() -> pa.RecordBatch:
+            keys, counts = _merge(np.concatenate([k for k, _ in held])[None], np.concatenate([n for _, n in held]))
+            return pa.RecordBatch.from_pandas(_send(keys, counts, _part(keys[0], parts), parts), _ARROW, preserve_index=False)
 
         for batch in batches:
             for _, data, bounds in text_blocks(batch.column(0)):
-                tokens, context, _ = _tokens(data, bounds)
-                for kind, keys in (("word", tokens), ("pair", _pair(context, tokens))):
-                    keys, counts = np.unique(keys, return_counts=True)
-                    held[kind][0].append(keys), held[kind][1].append(counts)
-                size += len(tokens)
-                if size > _PAIRS_AT_ONCE:
-                    yield from flush()
-                    size = 0
-        yield from flush()
+                held.append(np.unique(_tokens(data, bounds)[0], return_counts=True))
+                size += len(held[-1][0])
+                if size > _TOKENS_AT_ONCE:
+                    yield flush()
+                    held, size = [], 0
+        if held:
+            yield flush()
+
+    def store(frame: pd.DataFrame) -> pd.DataFrame:
+        part = int(frame.part.iloc[0])
+        keys, counts = _merge_rows(frame, 1, np.uint64)
+        _write(folder, f"words-{part}", keys[0])
+        _write(folder, f"word-counts-{part}", counts)
+        return _figures(part, len(counts), counts.sum())
 
-    def merge(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return _merge([_unpack(k) for k in frame["keys"]], [np.frombuffer(c, np.int64) for c in frame["counts"]])
+    found = docs.mapInArrow(count, _SCHEMA).groupBy("part").applyInPandas(store, _SCHEMA).select("part", "counts").collect()
+    sizes, tokens = np.zeros(parts, np.int64), 0
+    for row in found:
+        sizes[row["part"]], n = np.frombuffer(bytes(row["counts"]), np.int64)
+        tokens += int(n)
+    return Vocabulary(folder, np.concatenate([[1], 1 + np.cumsum(sizes)])), tokens
 
-    def store_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        """Contexts, and the words after each with their counts; sends on how many contexts
-        each word follows."""
-        part = int(frame.part.iloc[0])
-        keys, counts = merge(frame)
-        context, word = (keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32)
-        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        per = [np.add.reduceat(v.astype(np.int64), first) for v in (counts, counts == 1, counts == 2, counts > 2)]
-        large = counts >= 255
-        for name, array in {"contexts": context[first], "starts": np.append(first, len(keys)), "totals": np.stack(per), "after": word,
-                            "counts": np.minimum(counts, 255).astype(np.uint8), "large": np.stack([np.flatnonzero(large), counts[large]])}.items():
-            _write(folder, f"{name}-{part}", array)
-        follows, n = np.unique(word, return_counts=True)
-        figures = pd.DataFrame({"kind": ["figures"], "part": np.array([part], np.int32), "keys": [b""], "counts": [np.append(_count_counts(counts), len(keys)).astype(np.int64).tobytes()]})
-        return pd.concat([_send("follows", follows.astype(np.uint64) << np.uint64(32), n, parts), figures])
-
-    def store_words(frame: pd.DataFrame) -> pd.DataFrame:
-        part = int(frame.part.iloc[0])
-        keys, counts = merge(frame[frame.kind == "word"])
-        heads, follows = merge(frame[frame.kind == "follows"])
-        at = np.searchsorted(heads, keys >> np.uint64(32) << np.uint64(32))
-        follows = follows[np.minimum(at, len(follows) - 1)]
-        for name, array in {"words": keys, "word-counts": counts, "word-follows": follows}.items():
-            _write(folder, f"{name}-{part}", array)
-        more = np.bincount(np.minimum(follows, 3), minlength=4)[1:]
-        figures = np.concatenate([_count_counts(follows), more, [len(keys), counts.sum()]]).astype(np.int64)
-        return pd.DataFrame({"kind": ["figures"], "part": np.array([part], np.int32), "keys": [b""], "counts": [figures.tobytes()]})
-
-    counted = saved(docs.select(F.col(text).alias("text")).mapInArrow(count, _SCHEMA))
-    pairs = saved(counted.where("kind = 'pair'").groupBy("part").applyInPandas(store_pairs, _SCHEMA))
-    words = counted.where("kind = 'word'").unionByName(pairs.where("kind = 'follows'")).groupBy("part").applyInPandas(store_words, _SCHEMA)
-    add = lambda rows, size: np.sum([np.zeros(size, np.int64), *(np.frombuffer(bytes(r["counts"]), np.int64) for r in rows)], axis=0)
-    pair_figures = add(pairs.where("kind = 'figures'").select("counts").collect(), 5)
-    word_figures = add(words.select("counts").collect(), 9)
-    word_discounts, types = _discounts(word_figures[:4]), int(pair_figures[4])
-    return NgramModel(folder, parts, int(word_figures[8]), int(word_figures[7]), types, _discounts(pair_figures[:4]), word_discounts,
-                      float(word_discounts[1:] @ word_figures[4:7]) / max(1, types))
 
+def _count_runs(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+    """Runs of ``order`` words and their counts, dealt by the words before the last."""
+    parts = vocabulary.parts
 
-@lru_cache(maxsize=4096)
-def _array(path: str) -> np.ndarray | None:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
 
+        def flush() -> pa.RecordBatch:
+            runs = np.concatenate(held, axis=1)
+            runs, counts = _merge(runs, np.ones(runs.shape[1], np.int64))
+            return pa.RecordBatch.from_pandas(_send(runs, counts, _part(_hash(runs[:-1]), parts), parts), _ARROW, preserve_index=False)
 
-def _lookup(array: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a sorted array and whether each value is there."""
-    at = np.minimum(np.searchsorted(array, wanted), len(array) - 1)
-    return at, array[at] == wanted
+        for batch in batches:
+            for _, data, bounds in text_blocks(batch.column(0)):
+                tokens, n = _tokens(data, bounds)
+                distinct, back = np.unique(tokens, return_inverse=True)
+                held.append(_runs(_number(vocabulary, distinct)[0][back], n, order))
+                size += len(tokens)
+                if size > _TOKENS_AT_ONCE:
+                    yield flush()
+                    held, size = [], 0
+        if held:
+            yield flush()
 
+    return docs.mapInArrow(count, _SCHEMA)
 
-def _find_between(array: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As `_lookup`, each value within its own sorted slice."""
-    last = high - 1
-    while (low < high).any():
-        middle = (low + high) // 2
-        right = (array[np.minimum(middle, last)] < wanted) & (low < high)
-        low, high = np.where(right, middle + 1, low), np.where(right, high, np.minimum(high, middle))
-    low = np.minimum(low, last)
-    return low, array[low] == wanted
 
+def _store_runs(runs: DataFrame, vocabulary: Vocabulary, width: int) -> DataFrame:
+    """Store the runs of ``width`` words. Returns the counts of the runs without their first word:
+    how many words stand before each, or its own count at the start of a text."""
+    folder, parts = vocabulary.folder, vocabulary.parts
 
-def _probabilities(model: NgramModel, tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Model probability and training count of distinct (token, pair) entries, pairs sorted."""
-    count, follows = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
-    order = np.argsort(tokens)
-    cuts = np.searchsorted(_part(tokens[order], model.parts), np.arange(model.parts + 1))
-    for part in np.flatnonzero(np.diff(cuts)):
-        here = order[cuts[part] : cuts[part + 1]]
-        if (words := _array(f"{model.folder}/words-{part}.npy")) is not None and len(words):
-            at, found = _lookup(words, tokens[here])
-            count[here[found]] = _array(f"{model.folder}/word-counts-{part}.npy")[at[found]]
-            follows[here[found]] = _array(f"{model.folder}/word-follows-{part}.npy")[at[found]]
-    low = (follows - model.word_discounts[np.minimum(follows, 3)]) / max(1, model.pair_types)
-    chance = np.maximum(low, 0) + (model.word_backoff if model.pair_types else 1.0) / (model.words + 1)
-    cuts = np.searchsorted(_part(pairs, model.parts), np.arange(model.parts + 1))
-    for part in np.flatnonzero(np.diff(cuts)):
-        here = np.arange(cuts[part], cuts[part + 1])
-        contexts = _array(f"{model.folder}/contexts-{part}.npy")
-        if contexts is None or not len(contexts):
-            continue
-        at, found = _lookup(contexts, (pairs[here] >> np.uint64(32)).astype(np.uint32))
-        here, at = here[found], at[found]
-        starts = _array(f"{model.folder}/starts-{part}.npy")
-        place, seen = _find_between(_array(f"{model.folder}/after-{part}.npy"), starts[at], starts[at + 1], pairs[here].astype(np.uint32))
-        n = np.where(seen, _array(f"{model.folder}/counts-{part}.npy")[place], 0).astype(np.int64)
-        where, size = _array(f"{model.folder}/large-{part}.npy")
-        if (big := n == 255).any():
-            n[big] = size[np.searchsorted(where, place[big])]
-        total, *by_count = _array(f"{model.folder}/totals-{part}.npy")[:, at]
-        backoff = model.pair_discounts[1:] @ np.array(by_count)
-        chance[here] = (n - model.pair_discounts[np.minimum(n, 3)] + backoff * chance[here]) / total
-    return chance, count
+    def store(frame: pd.DataFrame) -> pd.DataFrame:
+        part = int(frame.part.iloc[0])
+        keys, counts = _merge_rows(frame, width, np.uint32)
+        whole = keys[0] > 0
+        own, n = keys[:, whole], counts[whole]
+        _write(folder, f"figures{width}-{part}", np.append(_count_counts(n), len(n)))
+        if len(n):
+            first = np.flatnonzero(np.concatenate([[True], (own[:-1, 1:] != own[:-1, :-1]).any(axis=0)]))
+            context, total = _hash(own[:-1, first]), np.add.reduceat(n, first)
+            # Most contexts stand in the texts once: the word after them says all.
+            once = np.flatnonzero(total == 1)
+            once = once[np.argsort(context[once])]
+            _write(folder, f"once{width}-{part}", context[once])
+            _write(folder, f"next{width}-{part}", own[-1, first[once]])
+            more = np.flatnonzero(total > 1)
+            more = more[np.argsort(context[more])]
+            _write(folder, f"contexts{width}-{part}", context[more])
+            _write_counts(folder, f"totals{width}-{part}", np.concatenate([total[more], *(np.add.reduceat(v.astype(np.int64), first)[more] for v in (n == 1, n == 2, n > 2))]))
+            rest = np.repeat(total > 1, np.diff(np.append(first, len(n))))
+            run, n = _hash(own[:, rest]), n[rest]
+            order = np.argsort(run)
+            _write(folder, f"runs{width}-{part}", run[order])
+            _write_counts(folder, f"counts{width}-{part}", n[order])
+        shorter, follows = _merge(keys[1:], np.where(whole, 1, counts))
+        to = _part(_hash(shorter[:-1]), parts) if width > 2 else np.searchsorted(vocabulary.first, shorter[0], "right") - 1
+        return _send(shorter, follows, to, parts)
+
+    return runs.groupBy("part").applyInPandas(store, _SCHEMA)
+
+
+def learn_model(docs: DataFrame, text: str = "text", order: int = 3) -> NgramModel:
+    """Count every text of ``docs`` (null: empty) and store the model in a new folder below the
+    session's checkpoint folder, which must be mounted on all machines. A word is judged by the
+    ``order - 1`` words before it, mixed with what fewer words say."""
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
+    spark = docs.sparkSession
+    root = state_root(spark)
+    if "://" in root and not root.startswith("file://"):
+        raise ValueError(f"the model is mapped into memory, so {root} must be a mounted folder")
+    folder = f"{root.removeprefix('file://').removeprefix('file:')}/ngram-model-{uuid.uuid4().hex[:12]}"
+    os.makedirs(folder)
+    texts = docs.select(F.col(text).alias("text"))
+    vocabulary, tokens = _learn_words(texts, folder, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+    def store_follows(frame: pd.DataFrame) -> pd.DataFrame:
+        """How many different words each word follows."""
+        part = int(frame.part.iloc[0])
+        ids, counts = _merge_rows(frame, 1, np.uint32)
+        follows = np.zeros(vocabulary.first[part + 1] - vocabulary.first[part], np.int64)
+        follows[ids[0] - vocabulary.first[part]] = counts
+        _write(folder, f"word-follows-{part}", follows)
+        return _figures(part, _count_counts(follows), np.bincount(np.minimum(follows, 3), minlength=4)[1:])
+
+    runs = _count_runs(texts, vocabulary, order)
+    for width in range(order, 1, -1):
+        runs = _store_runs(runs, vocabulary, width)
+    found = runs.groupBy("part").applyInPandas(store_follows, _SCHEMA).select("counts").collect()
+    follows = np.sum([np.zeros(7, np.int64), *(np.frombuffer(bytes(r["counts"]), np.int64) for r in found)], axis=0)
+    figures = np.zeros((order + 1, 5), np.int64)
+    for width in range(2, order + 1):
+        for part in range(vocabulary.parts):
+            if (here := _array(f"{folder}/figures{width}-{part}.npy")) is not None:
+                figures[width] += here
+    discounts = [_discounts(follows[:4]), *(_discounts(n[:4]) for n in figures[2:])]
+    types = int(figures[2, 4])
+    return NgramModel(vocabulary, tokens, int(vocabulary.first[-1]) - 1, types, float(discounts[0][1:] @ follows[4:]) / max(1, types), discounts)
+
+
+def _probabilities(model: NgramModel, tokens: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Model probability and training count of each token of some texts."""
+    folder = model.vocabulary.folder
+    distinct, back = np.unique(tokens, return_inverse=True)
+    ids, count, follows = _number(model.vocabulary, distinct, "word-counts", "word-follows")
+    low = (follows - model.discounts[0][np.minimum(follows, 3)]) / max(1, model.pair_types)
+    chance = (np.maximum(low, 0) + (model.word_backoff if model.pair_types else 1.0) / (model.words + 1))[back]
+    runs = _runs(ids[back], n, len(model.discounts))
+    for width, discounts in enumerate(model.discounts[1:], 2):
+        context = _hash(runs[-width:-1])
+        run = mix64(context + runs[-1])
+        for part, here in _by_part(context, model.vocabulary.parts):
+            once, contexts = (_array(f"{folder}/{name}{width}-{part}.npy") for name in ("once", "contexts"))
+            if once is not None and len(once):
+                at, found = _lookup(once, context[here])
+                single, at = here[found], at[found]
+                same = _array(f"{folder}/next{width}-{part}.npy")[at] == runs[-1, single]
+                chance[single] = same * (1 - discounts[1]) + discounts[1] * chance[single]
+            if contexts is None or not len(contexts):
+                continue
+            at, found = _lookup(contexts, context[here])
+            here, at = here[found], at[found]
+            place, seen = _lookup(_array(f"{folder}/runs{width}-{part}.npy"), run[here])
+            times = np.where(seen, _read_counts(folder, f"counts{width}-{part}", place), 0)
+            total, *by_count = (_read_counts(folder, f"totals{width}-{part}", at + i * len(contexts)) for i in range(4))
+            backoff = discounts[1:] @ np.array(by_count)
+            chance[here] = (times - discounts[np.minimum(times, 3)] + backoff * chance[here]) / total
+    return chance, count[back]
 
 
 def score_texts(docs: DataFrame, model: NgramModel, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,12 +372,11 @@ def score_texts(docs: DataFrame, model: NgramModel, id: str = "doc_id", text: st
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_blocks(batch.column(1)):
-                tokens, context, row = _tokens(data, bounds)
-                pairs, at, back = np.unique(_pair(context, tokens), return_index=True, return_inverse=True)
-                chance, count = _probabilities(model, tokens[at], pairs)
-                n = len(bounds) - 1
-                size, known = np.bincount(row, minlength=n), np.bincount(row, (count > 0)[back], n)
-                base, total = np.bincount(row, np.log10((count + 0.5) / whole)[back], n), np.bincount(row, np.log10(chance)[back], n)
+                tokens, size = _tokens(data, bounds)
+                chance, count = _probabilities(model, tokens, size)
+                n = len(size)
+                row = np.repeat(np.arange(n), size)
+                known, base, total = (np.bincount(row, x, n) for x in (count > 0, np.log10((count + 0.5) / whole), np.log10(chance)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), *map(pa.array, (size, known.astype(np.int64), base, total, 10 ** np.minimum(300, -total / size)))],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score", "perplexity"],

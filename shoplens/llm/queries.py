@@ -68,7 +68,7 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of each document under a bigram model of four fifths of them."""
+    """Log probability of each document under a trigram model of four fifths of them."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
     model = ngram_model.learn_model(docs.where(~_held_out(5)))
     return ngram_model.score_texts(docs, model).select(

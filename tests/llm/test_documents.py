@@ -151,6 +151,38 @@ def test_ngram_scores(docs, texts):
     assert rows[8].score > rows[8].base_score
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_scores_follow_the_formula(docs, texts, order):
+    rows = [[None, *(t or "").encode().lower().split(), None] for t in texts]
+    train = [r for i, r in enumerate(rows) if i % 3]
+    runs = {order: Counter(tuple(r[max(0, i - order + 1) : i + 1]) for r in train for i in range(1, len(r)))}
+    for k in range(order - 1, 0, -1):
+        runs[k] = Counter(g[1:] for g in runs[k + 1] if len(g) == k + 1)
+        runs[k].update({g: n for g, n in runs[k + 1].items() if len(g) <= k})
+    counts, discounts, after = {}, {}, defaultdict(list)
+    for k, found in runs.items():
+        counts[k] = {g: n for g, n in found.items() if len(g) == k}
+        n1, n2, n3, n4 = (max(1, sum(n == i for n in counts[k].values())) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        steps = [(1, n1, n2), (2, n2, n3), (3, n3, n4)]
+        discounts[k] = [0, *(min(max(i - (i + 1) * y * b / a, 0.05), i - 0.05) for i, a, b in steps)]
+        for g, n in counts[k].items():
+            after[g[:-1]].append(n)
+    words = len({w for r in train for w in r})
+
+    def chance(g):
+        lower = chance(g[1:]) if len(g) > 1 else 1 / (words + 1)
+        if g[:-1] not in after:
+            return lower
+        d, n = discounts[len(g)], counts[len(g)].get(g, 0)
+        return (n - d[min(n, 3)] + sum(d[min(m, 3)] for m in after[g[:-1]]) * lower) / sum(after[g[:-1]])
+
+    model = ngram_model.learn_model(docs.where("doc_id % 3 > 0"), order=order)
+    for found in ngram_model.score_texts(docs, model).collect():
+        r = rows[found.doc_id]
+        assert found.score == pytest.approx(sum(np.log10(chance(tuple(r[max(0, i - order + 1) : i + 1]))) for i in range(1, len(r))))
+
+
 def test_languages(spark, nothing):
     # Made-up texts of frequent words; every fourth is held out.
     words = {"en": "the and of to which there that with".split(), "de": "der und nicht über auch zwischen ich schön".split()}
