@@ -3,11 +3,15 @@
 Every string of ``LENGTH`` bytes is assigned to an anchor inside it, chosen by content, so equal
 strings have equal anchors wherever they stand. Anchors that two documents share send the text
 around them to one shard; a shard sorts the suffixes of its texts by induced sorting, and runs
-of suffixes with a long enough common prefix show which document holds each string first."""
+of suffixes with a long enough common prefix show which document holds each string first.
+
+No shard fills up with a passage that very many documents hold. Of equal texts, a task sends on
+only that of its earliest document, since the others' strings are then all known. And where too
+many documents share an anchor, the strings around it are dealt one by one, by their own bytes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +33,8 @@ _BREAK = 0xFF
 #: Anchors, or bytes around anchors, that a task gathers before it sends them on.
 _ANCHORS_AT_ONCE = 2_000_000
 _BYTES_AT_ONCE = 24_000_000
+#: Documents that may share an anchor before its strings are dealt one by one.
+CROWD = 10_000
 
 
 class Stretches(NamedTuple):
@@ -83,8 +89,9 @@ def _gather(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - length), length)]
 
 
-def _shared_anchors(docs: DataFrame, shards: int) -> DataFrame:
-    """``doc_id`` and ``anchor`` of the anchors that two documents or more hold."""
+def _shared_anchors(docs: DataFrame, shards: int, crowd: int) -> DataFrame:
+    """``doc_id`` and ``anchor`` of the anchors that two documents or more hold, and whether more
+    than ``crowd`` do."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -119,18 +126,33 @@ def _shared_anchors(docs: DataFrame, shards: int) -> DataFrame:
         doc = np.concatenate([_unplane(x, np.int64) for x in frame.docs])
         order = np.lexsort((doc, anchor))
         anchor, doc = anchor[order], doc[order]
+        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])])
+        anchor, doc = anchor[new], doc[new]
         group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))
-        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        last = np.append(first[1:], len(doc)) - 1
-        shared = (doc[first] != doc[last])[group]
-        return pd.DataFrame({"doc_id": doc[shared], "anchor": anchor[shared].view(np.int64)})
+        holders = np.bincount(group)[group]
+        shared = holders > 1
+        return pd.DataFrame({"doc_id": doc[shared], "anchor": anchor[shared].view(np.int64), "crowded": holders[shared] > crowd})
 
     sent = docs.mapInArrow(send, "shard int, anchors binary, docs binary")
-    return sent.groupBy("shard").applyInPandas(keep_shared, "doc_id long, anchor long")
+    return sent.groupBy("shard").applyInPandas(keep_shared, "doc_id long, anchor long, crowded boolean")
 
 
 def _repeated_in_shard(frame: pd.DataFrame) -> pd.DataFrame:
-    """Spans whose strings an earlier document of the shard holds too."""
+    """Spans whose strings an earlier document of the shard holds too, and those that came
+    without their bytes, as known before."""
+    known = frame["bytes"].isna()
+    spans = [_spans(frame[known])] if known.any() else []
+    if not known.all():
+        spans.append(_compare(frame[~known]))
+    return pd.concat(spans)
+
+
+def _spans(frame: pd.DataFrame) -> pd.DataFrame:
+    doc, first, length = (np.concatenate([_unplane(x, np.int64) for x in frame[c]]) for c in ("docs", "firsts", "lengths"))
+    return pd.DataFrame({"doc_id": doc, "start": first, "stop": first + length})
+
+
+def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     doc, first, length = (np.concatenate([_unplane(x, np.int64) for x in frame[c]]) for c in ("docs", "firsts", "lengths"))
     data = np.frombuffer(b"".join(frame["bytes"]), np.uint8)
     start = np.cumsum(length) - length
@@ -163,64 +185,87 @@ def _repeated_in_shard(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[which[begins]], "start": first[which[begins]] + offset[begins], "stop": first[which[ends]] + offset[ends] + LENGTH})
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of byte spans (they may overlap) covered by strings that
-    also start in a document with a smaller id. ``docs`` has ``doc_id`` (long) and ``text``."""
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = _shared_anchors(docs, shards).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+def _deal_texts(docs: DataFrame, shards: int, crowd: int) -> DataFrame:
+    """The texts around shared anchors by ``shard``; ``bytes`` is null where an earlier document
+    is known to hold the whole text."""
+    anchors = _shared_anchors(docs, shards, crowd).groupBy("doc_id")
+    lists = anchors.agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         size = 0
 
-        def flush() -> pa.RecordBatch:
-            shard, doc, first, length = (np.concatenate([h[i] for h in held]) for i in range(4))
-            data = np.concatenate([h[4] for h in held])
-            start = np.cumsum(length) - length
+        def rows(shard: np.ndarray, columns: tuple[np.ndarray, ...], texts: Callable[[np.ndarray], bytes | None]) -> pa.RecordBatch:
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             some = np.flatnonzero(np.diff(cuts))
             parts = [order[cuts[i] : cuts[i + 1]] for i in some]
-            columns = [pa.array([_planes(v[p]) for p in parts], pa.binary()) for v in (doc, first, length)]
+            packed = [pa.array([_planes(v[p]) for p in parts], pa.binary()) for v in columns]
             return pa.RecordBatch.from_arrays(
-                [pa.array(some.astype(np.int32)), *columns, pa.array([_gather(data, start[p], length[p]).tobytes() for p in parts], pa.binary())],
+                [pa.array(some.astype(np.int32)), *packed, pa.array([texts(p) for p in parts], pa.binary())],
                 ["shard", "docs", "firsts", "lengths", "bytes"],
             )
 
+        def flush() -> Iterator[pa.RecordBatch]:
+            key, word, doc, first, length = (np.concatenate([h[i] for h in held]) for i in range(5))
+            data = np.concatenate([h[5] for h in held])
+            start = np.cumsum(length) - length
+            order = np.lexsort((doc, length, word))
+            new = np.concatenate([[True], (word[order[1:]] != word[order[:-1]]) | (length[order[1:]] != length[order[:-1]])])
+            earliest = np.empty_like(doc)
+            earliest[order] = doc[order[new]][np.cumsum(new) - 1]
+            own, known = np.flatnonzero(doc == earliest), np.flatnonzero(doc > earliest)
+            yield rows(_shard(key[own], shards), (doc[own], first[own], length[own]), lambda p: _gather(data, start[own[p]], length[own[p]]).tobytes())
+            yield rows(_shard(mix64(doc[known].view(np.uint64)), shards), (doc[known], first[known], length[known]), lambda p: None)
+
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            lists = batch.column(2)
-            anchors, offsets = lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            lists = [(x.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())])) for x in batch.columns[2:]]
             for row, data, bounds in text_blocks(batch.column(1)):
                 found = _stretches(data, bounds)
-                wanted = np.unique(anchors[offsets[row] : offsets[row + len(bounds) - 1]])
+                wanted, crowded = (np.unique(x[offsets[row] : offsets[row + len(bounds) - 1]]) for x, offsets in lists)
                 some = np.isin(found.anchor, wanted)
                 if not some.any():
                     continue
-                first, owner = found.first[some], found.row[some]
-                length = found.last[some] - first + LENGTH
-                held.append((_shard(found.anchor[some], shards), ids[row + owner], first - bounds[owner], length, _gather(data, first, length)))
+                first, last, key, owner = (x[some] for x in found)
+                single = np.isin(key, crowded)
+                if single.any():
+                    strings = np.where(single, last - first + 1, 1)
+                    offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+                    first, last, key, owner, single = (np.repeat(x, strings) for x in (first, last, key, owner, single))
+                    first = first + offset
+                    last = np.where(single, first, last)
+                length = last - first + LENGTH
+                word = hash_spans(data, first, first + length)
+                held.append((np.where(single, word, key), word, ids[row + owner], first - bounds[owner], length, _gather(data, first, length)))
                 size += int(length.sum())
                 if size > _BYTES_AT_ONCE:
-                    yield flush()
+                    yield from flush()
                     held, size = [], 0
         if held:
-            yield flush()
+            yield from flush()
 
-    around = docs.join(lists, "doc_id").select("doc_id", "text", "anchors")
-    sent = around.mapInArrow(send, "shard int, docs binary, firsts binary, lengths binary, bytes binary")
-    return sent.groupBy("shard").applyInPandas(_repeated_in_shard, "doc_id long, start long, stop long")
+    around = docs.join(lists, "doc_id").select("doc_id", "text", "anchors", "crowded")
+    return around.mapInArrow(send, "shard int, docs binary, firsts binary, lengths binary, bytes binary")
+
+
+def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop`` of byte spans (they may overlap) covered by strings that
+    also start in a document with a smaller id. ``docs`` has ``doc_id`` (long) and ``text``."""
+    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _deal_texts(docs, shards, crowd).groupBy("shard").applyInPandas(_repeated_in_shard, "doc_id long, start long, stop long")
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``kept_bytes`` (binary: what is
     left, joined; a character may be cut) and ``spans`` (the removed byte ranges, merged).
 
     A byte goes if it lies in a string of 50 bytes that also starts in a document with a
     smaller id, judged on the texts as they came. Null texts are empty. Ids must be integers;
-    rows that repeat an id count as one document, so neither removes the other's text."""
+    rows that repeat an id count as one document, so neither removes the other's text. Strings
+    around anchors of more than ``crowd`` documents are compared one by one; the result is the same."""
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = saved(find_repeats(rows)).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans = saved(find_repeats(rows, crowd)).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -119,7 +119,8 @@ def test_tokens_match_the_library_and_decode_back(docs, texts):
     assert {r.doc_id: r.text for r in bpe.decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
-def test_repeated_passages(docs, texts, nothing):
+@pytest.mark.parametrize("crowd", [1, 4, passages.CROWD])
+def test_repeated_passages(docs, texts, nothing, crowd):
     seen, wanted = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -127,10 +128,19 @@ def test_repeated_passages(docs, texts, nothing):
         gone = {k + j for k, s in enumerate(own) if s in seen for j in range(50)}
         wanted[i] = bytes(b for k, b in enumerate(data) if k not in gone)
         seen.update(own)
-    assert {r.doc_id: bytes(r.kept_bytes) for r in passages.remove_repeats(docs).collect()} == wanted
+    assert {r.doc_id: bytes(r.kept_bytes) for r in passages.remove_repeats(docs, crowd=crowd).collect()} == wanted
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_no_shard_gathers_a_common_passage(spark):
+    rng = np.random.default_rng(7)
+    own = lambda: "".join(rng.choice(list("abcdefghijklmnop "), 60))
+    common = own() + own() + own()
+    rows = spark.createDataFrame([(i, own() + common + own()) for i in range(2000)], "doc_id long, text string")
+    dealt = passages._deal_texts(rows.repartition(4), 32, crowd=100).groupBy("shard").agg(F.sum(F.length("docs") / 8).alias("n")).collect()
+    assert max(r.n for r in dealt) < 3 * sum(r.n for r in dealt) / 32
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for size in (1, 2, 7, 40, 200):
