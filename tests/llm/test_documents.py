@@ -15,6 +15,7 @@ import corpus_pipeline
 from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
 from shoplens.llm.queries import tokenizer_path
 from shoplens.llm.suffixes import common_prefixes, suffix_array
+from shoplens.llm.textarrays import find_words, hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, n string, row string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -193,6 +194,19 @@ def test_ngram_scores_follow_the_formula(docs, texts, order):
         assert found.score == pytest.approx(sum(np.log10(chance(tuple(r[max(0, i - order + 1) : i + 1]))) for i in range(1, len(r))))
 
 
+def test_ngram_words_with_half_equal_hashes_stay_apart(spark):
+    data = np.frombuffer("".join(f"{i:07d} " for i in range(300_000)).encode(), np.uint8)
+    half = hash_words(data, find_words(data, np.array([0, len(data)]))) >> np.uint64(32)
+    order = np.argsort(half)
+    at = np.flatnonzero(half[order[1:]] == half[order[:-1]])[0]
+    one, other, third = f"{order[at]:07d}", f"{order[at + 1]:07d}", "third"
+    scores = []
+    for word in (other, third):
+        docs = spark.createDataFrame([(i, t) for i, t in enumerate([f"{one} a b", f"{one} a c", f"{word} d", f"b {word} d", f"c {one}"])], "doc_id long, text string")
+        scores.append([r.score for r in ngram_model.score_texts(docs, ngram_model.learn_model(docs, order=2)).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_languages(spark, nothing):
     # Made-up texts of frequent words; every fourth is held out.
     words = {"en": "the and of to which there that with".split(), "de": "der und nicht über auch zwischen ich schön".split()}
