@@ -8,10 +8,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
-from shoplens.llm.storage import read_columns
+from shoplens.llm import (
+    bpe, exact_copies, filter_audit, languages, main_text, mixing, ngram_model, passages, quality, similar, token_transducer, toxicity, vector_codes,
+)
+from shoplens.llm.storage import read_columns, saved
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -97,3 +100,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.remove_repeats(docs).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for each vector, its error, and the error summed over equal labels."""
+    vectors = read_columns(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    codec = vector_codes.learn_codec(vectors)
+    codes = saved(vector_codes.encode_vectors(vectors, codec))
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codec.digest() if codec else None).alias("codebooks_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes per language, for every order of the filters."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text", "lang")
+    return filter_audit.audit_filters(docs, read_columns(spark, folder, "labels", "doc_id", "quality", "toxic"))
+
+
+def ranked_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document by a vocabulary of ranks, and digests of its token ids and
+    of their decoded text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    encoded = token_transducer.encode_ranked(read_columns(spark, folder, "documents", "doc_id", "text"), path)
+    counted = encoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
+    decoded = token_transducer.decode_ranked(counted, path, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "utf-8"), 256).alias("decoded_sha256"))
