@@ -112,8 +112,7 @@ def sliding_ad_counts(clicks: DataFrame, length: str = "3 minutes", slide: str =
         F.timestamp_seconds(F.col("s") + length_s).alias("window_end"),
         "ad_id",
         "minute_start",
-        F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                         F.col("minute_start").cast("timestamp_ntz")), "HH:mm").alias("minute"),
+        event_minute("minute_start").alias("minute"),
         "click_count",
     )
 

@@ -25,53 +25,39 @@ def is_flow_step(flow=DEFAULT_FLOW) -> Column:
     return F.struct("from_page", "to_page").isin(*steps)
 
 
-def page_transitions(actions: DataFrame, tiebreak: str = "page_id", bucket_seconds: int = 3600,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """Pair every action with the next action of its session, ordered by
-    ``action_time`` then ``tiebreak``. All action kinds pair, before any flow filter,
-    and pairs cross midnight. A session's last action gives no pair. Columns named in
-    ``carry`` are kept from the first action, and order actions that tie otherwise.
+def next_pages(actions: DataFrame, bucket_seconds: int = 3600, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every action with the next action of its session, ordered by ``action_time`` then
+    ``page_id``; ``to_page`` and ``to_time`` are null for a session's last one. All
+    action kinds pair, and pairs cross midnight. Columns named in ``carry`` are kept from
+    the first action, and order actions that tie otherwise.
 
     A session is cut into time buckets of ``bucket_seconds`` so that no single task
     has to hold a whole session: actions pair within their (session, bucket), and
     then only the first and last action of every bucket are ordered per session, so
     each bucket's last action meets the first action of the next non-empty bucket.
-    Even a session holding a large share of all actions is spread over many tasks."""
+    Even a session holding a large share of all actions is spread over many tasks.
+    Both steps use the same columns of the same shuffle, so Spark reads the log once."""
     bucket = F.floor(F.unix_seconds("action_time") / F.lit(bucket_seconds)).cast("long")
-    rows = actions.select(
-        "session_id", "page_id", "action_time", F.col(tiebreak).alias("_tiebreak"), bucket.alias("_bucket"), *carry
-    )
-    inner = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "_tiebreak", *carry)
+    rows = actions.select(F.col("session_id").alias("session"), "page_id", "action_time", bucket.alias("bucket"), *carry)
+    inner = Window.partitionBy("session", "bucket").orderBy("action_time", "page_id", *carry)
     paired = rows.select(
-        "session_id",
-        "_tiebreak",
-        F.col("page_id").alias("from_page"),
-        F.col("action_time").alias("from_time"),
-        F.lead("page_id").over(inner).alias("next_page"),
-        F.lead("action_time").over(inner).alias("next_time"),
-        F.lag("action_time").over(inner).isNull().alias("_first"),
-        *carry,
-    )
-    within = paired.where(F.col("next_time").isNotNull()).select(
-        "session_id", "from_page", F.col("next_page").alias("to_page"), "from_time", F.col("next_time").alias("to_time"), *carry
+        "session", "page_id", "action_time", *carry,
+        F.lead("page_id").over(inner).alias("to_page"),
+        F.lead("action_time").over(inner).alias("to_time"),
+        F.lag("action_time").over(inner).isNull().alias("first"),
     )
-    edges = paired.where(F.col("_first") | F.col("next_time").isNull())
+    columns = [F.col("session").alias("session_id"), F.col("page_id").alias("from_page"), "to_page", F.col("action_time").alias("from_time"), "to_time", *carry]
+    within = paired.where(F.col("to_time").isNotNull()).select(*columns)
     # Among equal times a bucket's first action sorts before its last one.
-    outer = Window.partitionBy("session_id").orderBy("from_time", "_tiebreak", *carry, F.col("_first").desc())
-    stitched = (
-        edges.select(
-            "session_id",
-            "from_page",
-            "from_time",
-            F.col("next_time").isNull().alias("_last"),
-            F.lead("from_page").over(outer).alias("to_page"),
-            F.lead("from_time").over(outer).alias("to_time"),
-            *carry,
-        )
-        .where(F.col("_last") & F.col("to_time").isNotNull())
-        .select("session_id", "from_page", "to_page", "from_time", "to_time", *carry)
-    )
-    return within.unionByName(stitched)
+    outer = Window.partitionBy("session").orderBy("action_time", "page_id", *carry, F.col("first").desc())
+    edges = paired.withColumn("last", F.col("to_time").isNull()).where("first or last")
+    stitched = edges.withColumns({"to_page": F.lead("page_id").over(outer), "to_time": F.lead("action_time").over(outer)})
+    return within.unionByName(stitched.where("last").select(*columns))
+
+
+def page_transitions(actions: DataFrame, bucket_seconds: int = 3600, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The pairs of consecutive actions among :func:`next_pages`."""
+    return next_pages(actions, bucket_seconds, carry).where(F.col("to_time").isNotNull())
 
 
 def filter_flow(transitions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
@@ -95,27 +81,24 @@ def page_transition_counts(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
     return kept.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transition_count"))
 
 
+def _conversion_rates(actions: DataFrame, flow, keys: list[str]) -> DataFrame:
+    """Transitions and visits from one pass: an action is a visit of its page, and also a
+    transition if another action follows."""
+    steps = next_pages(actions, carry=tuple(keys))
+    counts = steps.groupBy(*keys, "from_page", "to_page").agg(F.count(F.lit(1)).alias("transition_count"))
+    visits = F.sum("transition_count").over(Window.partitionBy(*keys, "from_page")).cast("long")
+    found = counts.withColumn("visit_count", visits).where(is_flow_step(flow))
+    ratio = (F.col("transition_count") / F.col("visit_count")).alias("ratio")
+    return found.select(*keys, "from_page", "to_page", "transition_count", "visit_count", ratio)
+
+
 def page_conversion_rates(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
     """Per flow step seen at least once: transitions divided by all actions on the
-    step's first page, unrounded. Steps are independent, not a cumulative funnel.
-    Both sides hold at most one row per flow step, so the join is broadcast."""
-    transitions = page_transition_counts(actions, flow)
-    visits = page_visit_counts(actions, flow).withColumnRenamed("page_id", "from_page")
-    joined = transitions.join(F.broadcast(visits), "from_page", "inner")
-    return joined.select(
-        "from_page",
-        "to_page",
-        "transition_count",
-        "visit_count",
-        (F.col("transition_count") / F.col("visit_count")).alias("ratio"),
-    )
+    step's first page, unrounded. Steps are independent, not a cumulative funnel."""
+    return _conversion_rates(actions, flow, [])
 
 
 def daily_conversion_rates(actions: DataFrame, flow=DEFAULT_FLOW) -> DataFrame:
     """As :func:`page_conversion_rates`, for each logged day: a transition belongs to the
     ``date`` of its first action. Steps not taken on a day give no row."""
-    steps = filter_flow(page_transitions(actions, carry=("date",)), flow)
-    transitions = steps.groupBy("date", "from_page", "to_page").agg(F.count(F.lit(1)).alias("transition_count"))
-    visits = actions.groupBy("date", F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("visit_count"))
-    ratio = (F.col("transition_count") / F.col("visit_count")).alias("ratio")
-    return transitions.join(visits, ["date", "from_page"]).select("date", "from_page", "to_page", "transition_count", "visit_count", ratio)
+    return _conversion_rates(actions, flow, ["date"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ad_click_log")
+TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ad_click_log", "action_delivery")
 
 
 def expected_sql(name: str) -> str:

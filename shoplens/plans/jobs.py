@@ -1,10 +1,17 @@
-"""The shop's five batch jobs, each publishing its rows under one run id.
+"""The shop's batch jobs. Those that publish to a relational table do so under one run id.
 
 * ``category_top_ten_job`` and ``category_session_top_ten_job``: top categories and
   their busiest sessions among actions meeting date and age conditions.
 * ``page_jump_ratio_job``: conversion of each adjacent step of a page flow.
 * ``area_product_top_three_job``: each area's top products with a city share label.
 * ``area_product_name_top_three_job``: each area's top product names with their top city.
+* ``session_report_job``: the sessions that meet conditions on date, user, city, search and category.
+* ``session_funnel_job``: how many sessions get how far along a page flow.
+* ``bought_together_job``: the products most often ordered together with each product.
+* ``load_action_days_job``: load a raw delivery of the action log into the warehouse by day.
+
+Every job that reads the action log appends rows whose date or time does not parse to a quarantine
+table: ``quarantine``, or a new folder below the job-state root.
 
 Given a JDBC ``url``, a job appends its rows to its relational table; the returned
 DataFrame is always the published rows.
@@ -16,12 +23,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens import sources
 from shoplens.functions.labels import compose_key
 from shoplens.operators import actions as act
-from shoplens.operators import categories, pageflow, regional
+from shoplens.operators import categories, orders, pageflow, regional, sessions
 from shoplens.operators.pageflow import DEFAULT_FLOW
 from shoplens.plans import offline
-from shoplens.sinks import jdbc
+from shoplens.session import new_run_folder
+from shoplens.sinks import jdbc, warehouse
 
 
 def new_task_id() -> str:
@@ -35,81 +44,95 @@ def _publish(rows: DataFrame, url: str | None, table: str, column_types: str) ->
     return rows
 
 
-def qualifying_actions(spark: SparkSession, data_dir: str, conditions: dict | None = None) -> DataFrame:
-    """Actions of known users meeting the date and age conditions."""
-    return offline.filter_actions(spark, data_dir, **(conditions or {}))
-
-
 def category_top_ten_job(spark: SparkSession, data_dir: str, conditions: dict | None = None,
-                         task_id: str | None = None, url: str | None = None) -> DataFrame:
+                         task_id: str | None = None, url: str | None = None, quarantine: str | None = None) -> DataFrame:
     """The ten categories with most clicks, then orders, then payments, among
-    qualifying actions, under one run id; appended to ``category_top10``."""
-    task_id = task_id or new_task_id()
-    top = categories.top_categories(qualifying_actions(spark, data_dir, conditions), 10)
-    rows = act.tag_run(top.drop("rank"), task_id)
+    actions that meet ``conditions``, under one run id; appended to ``category_top10``."""
+    offline.checked_actions(spark, data_dir, quarantine)
+    qualifying = offline.filter_actions(spark, data_dir, **(conditions or {}))
+    rows = act.tag_run(categories.top_categories(qualifying, 10).drop("rank"), task_id or new_task_id())
     return _publish(rows, url, "category_top10", offline.CATEGORY_TOP10_COLUMNS)
 
 
 def category_session_top_ten_job(spark: SparkSession, data_dir: str, conditions: dict | None = None,
-                                 task_id: str | None = None, url: str | None = None) -> DataFrame:
-    """For each top category, its ten sessions with most clicks among qualifying
+                                 task_id: str | None = None, url: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """For each top category, its ten sessions with most clicks among the same
     actions; appended to ``category_session_top10``. Pass the ``task_id`` of the
     matching :func:`category_top_ten_job` run to share its run id."""
-    task_id = task_id or new_task_id()
-    qualifying = qualifying_actions(spark, data_dir, conditions)
+    offline.checked_actions(spark, data_dir, quarantine)
+    qualifying = offline.filter_actions(spark, data_dir, **(conditions or {}))
     top = categories.top_categories(qualifying, 10)
-    sessions = categories.top_sessions_per_category(qualifying, top, n=10)
-    rows = act.tag_run(sessions.select("category_id", "session_id", "click_count"), task_id)
+    busiest = categories.top_sessions_per_category(qualifying, top, n=10)
+    rows = act.tag_run(busiest.select("category_id", "session_id", "click_count"), task_id or new_task_id())
     return _publish(rows, url, "category_session_top10", offline.CATEGORY_SESSION_TOP10_COLUMNS)
 
 
 def run_category_jobs(spark: SparkSession, data_dir: str, conditions: dict | None = None,
                       url: str | None = None, quarantine: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both category jobs under one shared run id. With ``quarantine``, action rows
-    whose date or time does not parse are written there first."""
+    """Both category jobs under one shared run id."""
     task_id = new_task_id()
-    if quarantine:
-        offline.read_actions(spark, data_dir, quarantine=quarantine)
     return (
-        category_top_ten_job(spark, data_dir, conditions, task_id, url),
-        category_session_top_ten_job(spark, data_dir, conditions, task_id, url),
+        category_top_ten_job(spark, data_dir, conditions, task_id, url, quarantine),
+        category_session_top_ten_job(spark, data_dir, conditions, task_id, url, quarantine),
     )
 
 
 def page_jump_ratio_job(spark: SparkSession, data_dir: str, flow=DEFAULT_FLOW, task_id: str | None = None,
-                        url: str | None = None) -> DataFrame:
+                        url: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Conversion ratio of each adjacent flow step, labelled ``a-b``; appended to
     ``jump_page_ratio``. No date or age condition applies."""
-    task_id = task_id or new_task_id()
-    rates = pageflow.page_conversion_rates(offline._actions(spark, data_dir), flow)
-    rows = act.tag_run(rates.select(compose_key(["from_page", "to_page"], "-").alias("page_jump"), "ratio"), task_id)
-    return _publish(rows, url, "jump_page_ratio", offline.JUMP_PAGE_RATIO_COLUMNS)
+    rates = pageflow.page_conversion_rates(offline.checked_actions(spark, data_dir, quarantine), flow)
+    labelled = rates.select(compose_key(["from_page", "to_page"], "-").alias("page_jump"), "ratio")
+    return _publish(act.tag_run(labelled, task_id or new_task_id()), url, "jump_page_ratio", offline.JUMP_PAGE_RATIO_COLUMNS)
 
 
 def area_product_top_three_job(spark: SparkSession, data_dir: str, n: int = 3, task_id: str | None = None,
-                               url: str | None = None) -> DataFrame:
+                               url: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Each area's top products by clicks (ties kept) with the city share label;
     appended to ``area_count_info``."""
-    task_id = task_id or new_task_id()
-    top = offline.area_top_products(spark, data_dir, n)
-    rows = act.tag_run(top.drop("rank"), task_id)
-    return _publish(rows, url, "area_count_info", offline.AREA_COUNT_INFO_COLUMNS)
+    actions = offline.checked_actions(spark, data_dir, quarantine)
+    top = regional.area_top_products(actions, offline.read_cities(spark, data_dir), offline.read_products(spark, data_dir), n)
+    return _publish(act.tag_run(top.drop("rank"), task_id or new_task_id()), url, "area_count_info", offline.AREA_COUNT_INFO_COLUMNS)
 
 
-def area_product_name_top_three_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def area_product_name_top_three_job(spark: SparkSession, data_dir: str, n: int = 3, quarantine: str | None = None) -> DataFrame:
     """Each area's three most-clicked product names with the city clicking each most."""
-    return regional.area_top_product_names_with_city(
-        offline._actions(spark, data_dir), offline._cities(spark, data_dir), offline._products(spark, data_dir), n
-    ).select("area", "product_name", "click_count", "top_city", "top_city_count")
-
-
-__all__ = [
-    "area_product_name_top_three_job",
-    "area_product_top_three_job",
-    "category_session_top_ten_job",
-    "category_top_ten_job",
-    "new_task_id",
-    "page_jump_ratio_job",
-    "qualifying_actions",
-    "run_category_jobs",
-]
+    actions = offline.checked_actions(spark, data_dir, quarantine)
+    return regional.area_top_product_names_with_city(actions, offline.read_cities(spark, data_dir), offline.read_products(spark, data_dir), n)
+
+
+def session_report_job(spark: SparkSession, data_dir: str, conditions: dict | None = None, quarantine: str | None = None) -> DataFrame:
+    """Every session that meets ``conditions``: the bounds of ``offline.filter_actions`` and the
+    lists of ``operators.sessions.session_report``, each optional."""
+    conditions = dict(conditions or {})
+    bounds = {name: conditions.pop(name, None) for name in ("start_date", "end_date", "start_age", "end_age")}
+    offline.checked_actions(spark, data_dir, quarantine)
+    kept = offline.filter_actions(spark, data_dir, **bounds)
+    return sessions.session_report(kept, offline.read_users(spark, data_dir), offline.read_cities(spark, data_dir), **conditions)
+
+
+def session_funnel_job(spark: SparkSession, data_dir: str, flow=DEFAULT_FLOW, quarantine: str | None = None) -> DataFrame:
+    """How many sessions get through the flow's first page, its first two pages, and so on."""
+    return sessions.session_funnel(offline.checked_actions(spark, data_dir, quarantine), flow)
+
+
+def bought_together_job(spark: SparkSession, data_dir: str, n: int = 3, quarantine: str | None = None) -> DataFrame:
+    """For each product, the ``n`` others most often ordered together with it."""
+    return orders.bought_together(offline.checked_actions(spark, data_dir, quarantine), offline.read_products(spark, data_dir), n)
+
+
+def load_action_days_job(spark: SparkSession, data_dir: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Load the raw delivery ``action_delivery`` into warehouse table ``table``: days with accepted
+    rows are replaced whole, other days stay, and unreadable rows go to the quarantine. Loading a
+    delivery again changes nothing. Returns the whole table.
+
+    A table that does not exist yet first gets the action log; without ``table``, that is a new
+    one below the job-state root."""
+    name = table or f"action_days_{uuid.uuid4().hex[:12]}"
+    if not spark.catalog.tableExists(name):
+        location = None if table else f"{new_run_folder(spark, 'warehouse')}/{name}"
+        warehouse.replace_days(offline.checked_actions(spark, data_dir, quarantine), name, location)
+    delivery = sources.read_raw_actions(spark, sources.table_path(data_dir, "action_delivery"))
+    offline.write_quarantine(sources.action_rejects(delivery), quarantine or new_run_folder(spark, "action-rejects"))
+    warehouse.replace_days(sources.type_actions(delivery), name)
+    return spark.table(name).select(*act.ACTION_COLUMNS)

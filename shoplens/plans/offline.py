@@ -7,6 +7,8 @@ the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,6 @@ from shoplens.operators.pageflow import DEFAULT_FLOW
 from shoplens.session import new_run_folder
 from shoplens.sinks import jdbc, warehouse
 
-# Conditions the category jobs run with when none is given at all: logged dates and user
-# ages, both inclusive. With any condition given, the others are no bound.
-DEFAULT_CONDITIONS = {"start_date": "2026-10-08", "end_date": "2026-10-28", "start_age": 20, "end_age": 50}
-
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_actions(spark, sources.table_path(data_dir, "user_visit_action"))
@@ -42,22 +40,28 @@ def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_quarantine(rejects: DataFrame, quarantine: str, run_id: str | None = None) -> str:
     """Append rejected rows to a quarantine table, as partition ``run=<run_id>``;
     earlier runs' rows stay. Returns the run id."""
-    import uuid
-
     run_id = run_id or uuid.uuid4().hex
     rejects.withColumn("run", F.lit(run_id)).write.mode("append").partitionBy("run").parquet(quarantine)
     return run_id
 
 
-def read_actions(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """The action log with typed dates, times and id lists. With ``quarantine``, rows
-    whose date or time does not parse are first appended there."""
+def checked_actions(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The typed action log, after rows whose date or time does not parse were appended to
+    ``quarantine`` (by default a new folder below the job-state root). The check reads only the
+    two columns it needs; whole rows are read only if some fail it."""
     raw = sources.read_raw_actions(spark, sources.table_path(data_dir, "user_visit_action"))
-    if quarantine:
-        write_quarantine(sources.action_rejects(raw), quarantine)
+    rejects = sources.action_rejects(raw)
+    none = rejects.select("date", "action_time").isEmpty()
+    write_quarantine(rejects.limit(0) if none else rejects, quarantine or new_run_folder(spark, "action-rejects"))
     return sources.type_actions(raw)
 
 
+def read_actions(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The action log with typed dates, times and id lists. Rows whose date or time does not
+    parse are appended to ``quarantine``, or a new folder below the job-state root."""
+    return checked_actions(spark, data_dir, quarantine)
+
+
 def action_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Rows of a raw action delivery whose date or time does not parse, as stored in the
     quarantine table (without ``quarantine``, a new one below the job-state root)."""
@@ -90,21 +94,17 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stored id-list text of orders and payments with its parsed ids."""
     raw = sources.read_raw_actions(spark, sources.table_path(data_dir, "user_visit_action"))
-    texts = None
-    for c in schemas.ID_LIST_COLUMNS:
-        part = raw.select(F.col(c).alias("raw")).where(F.col("raw").isNotNull())
-        texts = part if texts is None else texts.unionByName(part)
-    ids = texts.distinct().withColumn("ids", split_id_list("raw"))
+    texts = raw.select(F.explode(F.array(*schemas.ID_LIST_COLUMNS)).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    ids = texts.withColumn("ids", split_id_list("raw"))
     return ids.select("raw", "ids", F.size("ids").alias("n_ids"))
 
 
 def filter_actions(spark: SparkSession, data_dir: str, **conditions) -> DataFrame:
-    """Actions of known users meeting the date and age conditions, with age. A condition
-    left out is no bound; without any, the category jobs' usual ones hold."""
-    cond = conditions or DEFAULT_CONDITIONS
+    """Actions of known users meeting the inclusive conditions ``start_date``, ``end_date``,
+    ``start_age`` and ``end_age``, with age. A condition left out, null or empty is no bound."""
     path = sources.table_path(data_dir, "user_visit_action")
-    logged = sources.read_actions(spark, path, cond.get("start_date"), cond.get("end_date"))
-    return act.filter_actions(logged, _users(spark, data_dir), **cond)
+    logged = sources.read_actions(spark, path, conditions.get("start_date"), conditions.get("end_date"))
+    return act.filter_actions(logged, _users(spark, data_dir), **conditions)
 
 
 def join_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,8 +243,6 @@ def save_table(spark: SparkSession, data_dir: str, name: str = "typed_user_visit
     """Write the typed action log as table ``name`` (dropping any earlier one) and read
     it back. Without ``path`` the table is placed in a new folder below the job-state
     root, so no earlier session's files are in the way."""
-    from shoplens.session import new_run_folder
-
     location = path or f"{new_run_folder(spark, 'warehouse')}/{name}"
     warehouse.save_table(read_actions(spark, data_dir), name, location)
     return spark.table(name)
@@ -267,8 +265,6 @@ def append_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, tabl
     from shoplens.plans import jobs
 
     if url is None:
-        import uuid
-
         url = f"jdbc:derby:memory:shoplens_{uuid.uuid4().hex};create=true"
     rows = jobs.area_product_top_three_job(spark, data_dir, task_id=task_id)
     jdbc.append_jdbc(rows, url, table, column_types=AREA_COUNT_INFO_COLUMNS)

@@ -1,6 +1,6 @@
 """Writers for results: warehouse tables and relational tables."""
 
 from shoplens.sinks.jdbc import append_jdbc, read_jdbc
-from shoplens.sinks.warehouse import save_table
+from shoplens.sinks.warehouse import replace_days, save_table
 
-__all__ = ["append_jdbc", "read_jdbc", "save_table"]
+__all__ = ["append_jdbc", "read_jdbc", "replace_days", "save_table"]

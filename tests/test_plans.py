@@ -2,11 +2,11 @@
 
 import pytest
 
-from shoplens.plans import jobs, offline, realtime
+from shoplens.plans import campaign, jobs, offline, realtime
 
 BATCH = [
     (offline, "category_counts"), (offline, "top_sessions_per_category"), (offline, "page_conversion_rates"),
-    (offline, "area_top_products"), (offline, "attach_top_city"), (offline, "filter_actions"),
+    (offline, "area_top_products"), (offline, "attach_top_city"), (campaign, "filter_actions"),
     (jobs, "category_session_top_ten_job"), (realtime, "daily_top_ads"), (realtime, "apply_blacklist_feedback"),
     (realtime, "sliding_ad_counts"), (realtime, "ad_click_trend"),
 ]
@@ -23,9 +23,20 @@ def test_no_python_or_cartesian(spark, data_root, module, name):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("module,name", [
+    (offline, "page_transitions"), (offline, "page_conversion_rates"), (offline, "daily_page_conversion"), (offline, "area_top_products"),
+    (offline, "attach_top_city"), (offline, "split_ids"), (jobs, "session_funnel_job"), (jobs, "bought_together_job"),
+], ids=lambda x: x if isinstance(x, str) else "")
+def test_the_log_is_scanned_once(spark, data_root, module, name):
+    df = getattr(module, name)(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "user_visit_action" in line for line in final.splitlines()) == 1
+
+
 def test_filters_reach_the_scan(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
-    plan = _plan(offline.filter_actions(spark, data_dir))
+    plan = _plan(campaign.filter_actions(spark, data_dir))
     assert "GreaterThanOrEqual(date,2026-10-08)" in plan and "LessThanOrEqual(date,2026-10-28)" in plan
     assert "GreaterThan(click_product_id,0)" in _plan(offline.product_clicks(spark, data_dir))
 
