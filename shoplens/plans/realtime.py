@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from shoplens import sources
 from shoplens.operators import ads
+from shoplens.plans.offline import write_quarantine
 from shoplens.session import new_run_folder
-
 from shoplens.streaming import realtime as rt
 
 
@@ -50,16 +50,13 @@ def parse_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_log_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Records that do not parse; with ``quarantine`` they are also appended there
-    (one ``run=`` partition per run) and read back."""
+    """Records that do not parse, as appended to ``quarantine`` (one ``run=`` partition per
+    run; by default a new folder below the job-state root)."""
     rejects = sources.reject_ad_records(records(spark, data_dir))
-    if quarantine:
-        from shoplens.plans.offline import write_quarantine
-
-        run_id = write_quarantine(rejects, quarantine)
-        schema = T.StructType(rejects.schema.fields + [T.StructField("run", T.StringType())])
-        return spark.read.schema(schema).parquet(quarantine).where(F.col("run") == run_id).drop("run")
-    return rejects
+    quarantine = quarantine or new_run_folder(spark, "ad-rejects")
+    run_id = write_quarantine(rejects, quarantine)
+    schema = T.StructType(rejects.schema.fields + [T.StructField("run", T.StringType())])
+    return spark.read.schema(schema).parquet(quarantine).where(F.col("run") == run_id).drop("run")
 
 
 def event_time_labels(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -190,9 +187,11 @@ def realtime_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.read_blacklist(spark, run_job_over_table(spark, data_dir))
 
 
+def realtime_ad_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real-time job's quarantine of records that do not parse."""
+    return rt.read_rejects(spark, run_job_over_table(spark, data_dir))
+
+
 def realtime_user_ad_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-time job's per-day user-ad counters over accepted clicks."""
     return rt.read_user_ad_counters(spark, run_job_over_table(spark, data_dir))
-
-
-

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens import sources
 from shoplens.operators import ads
 from shoplens.streaming import realtime as rt
-from shoplens.streaming import state
+from shoplens.streaming import tables as store
 from tests.compare import assert_same
 
 THRESHOLD = 5  # low, so that the small table bans many users
@@ -90,7 +90,6 @@ def test_micro_batches_equal_static_form(spark, split):
     state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
     query = _run(spark, watched, state_dir, rt.AdJobConfig(threshold=THRESHOLD))
     assert query.lastProgress is not None
-    assert state.committed_epochs(spark, rt.AdJobTables(state_dir).trend).count() == 4
     _check_outputs(spark, data_dir, state_dir)
 
 
@@ -121,45 +120,59 @@ def test_replaying_a_micro_batch_changes_nothing(spark, split):
     _check_outputs(spark, data_dir, state_dir)
 
 
-def test_snapshot_replacement_publishes_empty_results(spark):
-    path = tempfile.mkdtemp(prefix="shoplens-snap-") + "/trend"
-    full = spark.createDataFrame([("1", "[]")], rt.TREND_SCHEMA)
-    empty = spark.createDataFrame([], rt.TREND_SCHEMA)
-    state.replace_snapshot(full, path, 0)
-    assert state.read_snapshot(spark, path, rt.TREND_SCHEMA).count() == 1
-    state.replace_snapshot(empty, path, 1)
-    assert state.read_snapshot(spark, path, rt.TREND_SCHEMA).count() == 0
+DAYS = "key string, n long, date date"
 
 
-def test_counters_and_keyed_table_are_idempotent_per_epoch(spark):
-    from pyspark.sql import types as T
+def _days(spark, *rows):
+    return spark.createDataFrame([(k, n, None) for k, n, _ in rows], DAYS).withColumn("date", F.to_date(F.lit(rows[0][2]))) if rows else None
 
-    path = tempfile.mkdtemp(prefix="shoplens-kv-")
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    a = spark.createDataFrame([("x", 1), ("y", 2)], schema)
-    b = spark.createDataFrame([("x", 5)], schema)
-    for _ in range(2):
-        state.increment_counters(a, f"{path}/c", 0)
-        state.increment_counters(b, f"{path}/c", 1)
-        state.upsert_by_key(a, f"{path}/u", 0)
-        state.upsert_by_key(b, f"{path}/u", 1)
-    counters = {r.k: r.v for r in state.read_counters(spark, f"{path}/c", ["k"], schema, value="v").collect()}
-    keyed = {r.k: r.v for r in state.read_keyed(spark, f"{path}/u", ["k"], schema).collect()}
-    assert counters == {"x": 6, "y": 2}
-    assert keyed == {"x": 5, "y": 2}
 
+def test_daily_totals_survive_replays_and_failed_writes(spark):
+    """Made-up totals of two days over four micro-batches; the third touches only the first day."""
+    path = tempfile.mkdtemp(prefix="shoplens-days-") + "/t"
+    schema, one, two = _days(spark, ("a", 1, "2026-10-01")).schema, 20727, 20728
+    day = {one: "2026-10-01", two: "2026-10-02"}
 
-def test_compaction_keeps_every_output(spark, split):
-    data_dir, _, folders = split
-    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
-    tables = rt.AdJobTables(state_dir)
-    config = rt.AdJobConfig(threshold=THRESHOLD, compact_every=2)
-    for epoch, folder in enumerate(folders):
-        rt.process_ad_batch(spark.read.parquet(folder), epoch, tables, config)
-    assert state.latest_base(spark, tables.counters) == 3
-    assert state.latest_base(spark, tables.counters, before_epoch=3) == 1
-    rt.process_ad_batch(spark.read.parquet(folders[3]), 3, tables, config)
-    _check_outputs(spark, data_dir, state_dir)
+    def step(batch_id, n, days):
+        copies = store.day_copies(spark, path, schema, batch_id, days)
+        prior = store.read_copies(spark, path, schema, copies)
+        new = [_days(spark, ("a", n, day[d])) for d in days]
+        rows = prior
+        for df in new:
+            rows = rows.unionByName(df)
+        store.put_days(rows.groupBy("key", "date").agg(F.sum("n").alias("n")).select("key", "n", "date"), path, batch_id, copies)
+
+    def totals():
+        return {str(r.date): r.n for r in store.read_days(spark, path, schema).collect()}
+
+    step(0, 1, [one, two])
+    step(1, 10, [one])
+    step(2, 100, [one, two])
+    assert totals() == {"2026-10-01": 111, "2026-10-02": 101}
+    for _ in range(2):  # as after a crash once the rows were written
+        step(2, 100, [one, two])
+    step(5, 1000, [two])
+    assert totals() == {"2026-10-01": 111, "2026-10-02": 1101}
+    assert spark.read.parquet(path).count() == 4  # two copies of each day, however many micro-batches
+
+
+def test_an_empty_trend_replaces_an_earlier_one(spark):
+    """Made-up clicks: the second micro-batch bans the only user and its click is far behind."""
+    import datetime as dt
+
+    from tests.rows import epoch_ms, record, records_df, utc
+
+    t = utc(2026, 10, 26, 10, 0, 0)
+    later = t + dt.timedelta(hours=2)
+    tables = rt.AdJobTables(tempfile.mkdtemp(prefix="shoplens-state-"))
+    rt.process_ad_batch(records_df(spark, [record(0, f"{epoch_ms(t)} north p u1 1", t)]), 0, tables)
+    assert rt.read_trend(spark, tables.root).count() == 1
+    rt.process_ad_batch(records_df(spark, [record(1, f"{epoch_ms(later)} north p u1 2", later)]), 1, tables)
+    assert [r.ad_id for r in rt.read_trend(spark, tables.root).collect()] == ["2"]
+    rt.process_ad_batch(records_df(spark, [record(2, "no click", later)]), 2, tables)
+    rt.process_ad_batch(records_df(spark, [record(3, f"{epoch_ms(t)} north p u1 1", later)]), 3, tables)
+    assert [r.ad_id for r in rt.read_trend(spark, tables.root).collect()] == ["2"]
+    assert rt.read_rejects(spark, tables.root).count() == 1
 
 
 def test_hour_long_trend_matches_static_form(spark, split):
@@ -225,24 +238,6 @@ def test_micro_batches_equal_static_form_on_odd_tables(spark, data_root):
     _check_outputs(spark, data_dir, state_dir)
 
 
-def test_markers_span_folder_boundaries(spark):
-    from pyspark.sql import types as T
-
-    path = tempfile.mkdtemp(prefix="shoplens-markers-") + "/c"
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    for epoch in (998, 999, 1000, 1001):
-        state.increment_counters(spark.createDataFrame([("x", epoch)], schema), path, epoch)
-    assert sorted(state.done_attempts(spark, path)) == [998, 999, 1000, 1001]
-    assert sorted(state.done_attempts(spark, path, 999, 1001)) == [999, 1000]
-    assert state.newest_done(spark, path) == 1001
-    assert state.newest_done(spark, path, before_epoch=1000) == 999
-    total = state.read_counters(spark, path, ["k"], schema, value="v", before_epoch=1001).first().v
-    assert total == 998 + 999 + 1000
-    state.compact(state.read_counters(spark, path, ["k"], schema, value="v", before_epoch=1000), path, 999)
-    assert state.latest_base(spark, path) == 999
-    assert state.read_counters(spark, path, ["k"], schema, value="v").first().v == 998 + 999 + 1000 + 1001
-
-
 def test_far_future_click_times_do_not_stop_the_job(spark):
     """A record whose time parses but lies past year 9999 (made up for the test)."""
     from tests.rows import record, records_df, utc
@@ -255,27 +250,6 @@ def test_far_future_click_times_do_not_stop_the_job(spark):
     assert [r.ad_id for r in rt.read_trend(spark, state_dir).collect()] == ["1"]
 
 
-def test_compaction_survives_an_empty_batch_and_replaced_epochs_are_not_read(spark, split):
-    _, _, folders = split
-    tables = rt.AdJobTables(tempfile.mkdtemp(prefix="shoplens-state-"))
-    config = rt.AdJobConfig(threshold=THRESHOLD, compact_every=2)
-    for epoch, folder in enumerate([folders[0], None, folders[1], folders[2]]):
-        records = spark.read.parquet(folder or folders[0])
-        rt.process_ad_batch(records if folder else records.limit(0), epoch, tables, config)
-    assert state.latest_base(spark, tables.serving) == 2
-    files = state.read_log(spark, tables.serving, rt.SERVING_SCHEMA, "date").inputFiles()
-    assert files and all("/_base/epoch=2/" in f or "/serving/epoch=3/" in f for f in files)
-
-
-def test_state_refuses_a_checkpoint_that_is_behind_it(spark, split):
-    _, _, folders = split
-    state_dir = tempfile.mkdtemp(prefix="shoplens-state-")
-    rt.process_ad_batch(spark.read.parquet(folders[0]), 0, rt.AdJobTables(state_dir))
-    stream = sources.read_ad_stream(spark, source="parquet", path=folders[1])
-    with pytest.raises(ValueError, match="checkpoint"):
-        rt.run_ad_pipeline(stream, state_dir, trigger=None)
-
-
 def test_trend_lengths_are_whole_minutes():
     with pytest.raises(ValueError, match="whole minutes"):
         rt.AdJobConfig(trend_length="90 seconds")
