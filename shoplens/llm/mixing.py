@@ -7,6 +7,7 @@ Which documents of a length are taken is decided by a seeded order."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -18,8 +19,8 @@ from shoplens.llm.storage import saved
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
-#: Words left to the dynamic programme; longer gaps are first closed by long documents.
-WINDOW = 1 << 15
+#: Words that the dynamic programme deals out anew at first; more follow until the fit is best.
+FIRST_WINDOW = 1 << 15
 #: Documents of one source and length that are put in order by one task.
 RANKED_TOGETHER = 50_000
 
@@ -45,29 +46,40 @@ def fit_targets(sizes: Sequence[int], weights: Sequence[float], total: float, mo
 
 def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
     """How many documents of each length to take so that their words come as close to
-    ``budget`` from below as the counts allow (exactly, within the dynamic programme's
-    window)."""
+    ``budget`` from below as the counts allow.
+
+    Most of the budget is dealt out in proportion, the rest by dynamic programming. If that
+    misses the budget, a larger rest is dealt out anew, in the end all of it. With many documents
+    the first rest is enough; with few, the whole budget is small."""
+    unit = math.gcd(*(n for n, c in zip(lengths, counts) if c))
+    lengths, budget = [n // unit if unit else 0 for n in lengths], budget // unit if unit else 0
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget >= total:
         return list(counts)
-    words = lambda take: sum(n * t for n, t in zip(lengths, take))
-    take = _close_gap(lengths, counts, budget, [0 if n == 0 else c * budget // total for n, c in zip(lengths, counts)])
-    if words(take) < budget <= WINDOW:
-        # Few documents: the proportional shares themselves may stand in the way.
-        take = max(take, _close_gap(lengths, counts, budget, [0] * len(lengths)), key=words)
-    return take
+    best, most, window = [0] * len(lengths), -1, FIRST_WINDOW
+    while most < budget:
+        shared = max(0, budget - window)
+        take = _close_gap(lengths, counts, budget, [c * shared // total if n else 0 for n, c in zip(lengths, counts)], window if shared else budget)
+        words = sum(n * t for n, t in zip(lengths, take))
+        if words > most:
+            best, most = take, words
+        if not shared:
+            break
+        window *= 8
+    return best
 
 
-def _close_gap(lengths: Sequence[int], counts: Sequence[int], budget: int, take: list[int]) -> list[int]:
-    """Add to ``take`` until its words are as near to ``budget`` as the counts left allow."""
+def _close_gap(lengths: Sequence[int], counts: Sequence[int], budget: int, take: list[int], window: int) -> list[int]:
+    """Add to ``take`` until its words are as near to ``budget`` as the counts left allow. Long
+    documents fill what lies beyond ``window``, which rounding leaves there."""
     left = budget - sum(n * t for n, t in zip(lengths, take))
     order = sorted((i for i, n in enumerate(lengths) if n), key=lambda i: -lengths[i])
     for i in order:
-        if left <= WINDOW:
+        if left <= window:
             break
-        more = min(counts[i] - take[i], (left - WINDOW // 2) // lengths[i])
-        take[i] += max(0, more)
-        left -= max(0, more) * lengths[i]
+        more = max(0, min(counts[i] - take[i], (left - window // 2) // lengths[i]))
+        take[i] += more
+        left -= more * lengths[i]
     # Bit b of `reach` is set when the documents seen so far can make exactly b words.
     mask, reach, steps = (1 << (left + 1)) - 1, 1, []
     for i in reversed(order):
