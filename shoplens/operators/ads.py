@@ -100,8 +100,12 @@ def sliding_ad_counts(clicks: DataFrame, length: str = "3 minutes", slide: str =
 
     Minutes are counted first and only the per-minute counts are copied into their
     windows, instead of copying every click."""
+    return sliding_windows(minute_counts(clicks), length, slide)
+
+
+def sliding_windows(per_minute: DataFrame, length: str = "3 minutes", slide: str = "1 minute") -> DataFrame:
+    """Counts per ad and minute, copied into every window that holds the minute."""
     length_s, slide_s = _duration_seconds(length), _duration_seconds(slide)
-    per_minute = minute_counts(clicks)
     m = F.unix_seconds("minute_start")
     last_start = m - F.pmod(m, F.lit(slide_s))
     first_start = last_start - F.lit(((length_s - 1) // slide_s) * slide_s)
@@ -228,6 +232,7 @@ __all__ = [
     "latest_minute_end",
     "minute_counts",
     "sliding_ad_counts",
+    "sliding_windows",
     "top_ads_per_area",
     "user_ad_daily_counts",
     "with_batch",

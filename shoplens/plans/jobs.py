@@ -8,6 +8,8 @@
 * ``session_report_job``: the sessions that meet conditions on date, user, city, search and category.
 * ``session_funnel_job``: how many sessions get how far along a page flow.
 * ``bought_together_job``: the products most often ordered together with each product.
+* ``traffic_report_job``, ``user_retention_job``, ``search_report_job``: traffic per day and area,
+  returning users, and what follows each search keyword.
 * ``load_action_days_job``: load a raw delivery of the action log into the warehouse by day.
 
 Every job that reads the action log appends rows whose date or time does not parse to a quarantine
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import sources
 from shoplens.functions.labels import compose_key
 from shoplens.operators import actions as act
-from shoplens.operators import categories, orders, pageflow, regional, sessions
+from shoplens.operators import categories, orders, pageflow, regional, sessions, traffic
 from shoplens.operators.pageflow import DEFAULT_FLOW
 from shoplens.plans import offline
 from shoplens.session import new_run_folder
@@ -121,6 +123,21 @@ def bought_together_job(spark: SparkSession, data_dir: str, n: int = 3, quaranti
     return orders.bought_together(offline.checked_actions(spark, data_dir, quarantine), offline.read_products(spark, data_dir), n)
 
 
+def traffic_report_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Actions, sessions and users per day and sales area, with totals."""
+    return traffic.traffic_report(offline.checked_actions(spark, data_dir, quarantine), offline.read_cities(spark, data_dir))
+
+
+def user_retention_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """How many of the users first seen on each day return on every later day."""
+    return traffic.user_retention(offline.checked_actions(spark, data_dir, quarantine))
+
+
+def search_report_job(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Searches per keyword, and the clicks, orders and payments that follow them."""
+    return traffic.search_report(offline.checked_actions(spark, data_dir, quarantine))
+
+
 def load_action_days_job(spark: SparkSession, data_dir: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Load the raw delivery ``action_delivery`` into warehouse table ``table``: days with accepted
     rows are replaced whole, other days stay, and unreadable rows go to the quarantine. Loading a

@@ -6,8 +6,13 @@ column expressions, so the same functions serve a static table and a stream.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens import schemas
 from shoplens.sources.tables import read_table
@@ -37,8 +42,8 @@ def read_ad_stream(
     ``source="kafka"`` reads topic ``ads_log`` (override with ``subscribe``) from the
     latest offset, as a live job does; each Kafka position is delivered once. Any other
     ``source`` is a file format read from ``path`` in the record schema, earliest file
-    first; there every position is delivered once, however late its file arrives, so the
-    stream remembers all positions it has seen. Restarts resume from the query checkpoint.
+    first; there :func:`deliver_once` drops repeated positions. Restarts resume from the
+    query checkpoint.
     """
     opts = dict(options or {})
     if source == "kafka":
@@ -57,7 +62,44 @@ def read_ad_stream(
         opts.setdefault("pathGlobFilter", name)
         path = folder
     stream = spark.readStream.schema(schemas.AD_RECORDS).options(**opts).format(source).load(path)
-    return stream.select([F.col(f.name).cast(f.dataType) for f in schemas.AD_RECORDS.fields]).dropDuplicates(POSITION)
+    return stream.select([F.col(f.name).cast(f.dataType) for f in schemas.AD_RECORDS.fields]).transform(deliver_once)
+
+
+#: Positions of one topic partition that share an entry of the stream's memory.
+POSITION_BLOCK = 1 << 20
+
+
+def deliver_once(stream: DataFrame) -> DataFrame:
+    """Each record position of a stream once, however late a repeat of it arrives.
+
+    What was seen is kept as ranges of offsets, per partition and block of ``POSITION_BLOCK``
+    offsets. A topic's offsets have no gaps, so a block ends up as one range: the memory grows
+    by a few numbers per million records, and a busy partition is spread over many tasks."""
+    block = F.shiftright("log_offset", POSITION_BLOCK.bit_length() - 1)
+    return stream.withColumn("block", block).groupBy("topic_partition", "block").applyInPandasWithState(
+        _unseen, stream.schema, "starts array<long>, stops array<long>", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows whose offset lies in no range seen so far; the ranges grow by them."""
+    starts, stops = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for frame in frames:
+        frame = frame.drop_duplicates("log_offset")
+        offsets = frame["log_offset"].to_numpy(np.int64)
+        at = np.searchsorted(starts, offsets, "right") - 1
+        seen = (at >= 0) & (offsets < stops[at]) if len(starts) else np.zeros(len(offsets), bool)
+        starts, stops = _joined(np.append(starts, offsets[~seen]), np.append(stops, offsets[~seen] + 1))
+        yield frame[~seen].drop(columns="block")
+    state.update((starts.tolist(), stops.tolist()))
+
+
+def _joined(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges that do not overlap, in order, with neighbours made one."""
+    order = np.argsort(starts)
+    starts, stops = starts[order], stops[order]
+    apart = starts[1:] != stops[:-1]
+    return starts[np.append(True, apart)] if len(starts) else starts, stops[np.append(apart, True)] if len(stops) else stops
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

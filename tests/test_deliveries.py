@@ -3,12 +3,15 @@
 import datetime as dt
 import re
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplens import schemas, sources
 from shoplens.functions import event_day, event_minute
 from shoplens.plans import offline, realtime
+from shoplens.sources.ad_log import _unseen
 
 
 def _is_time(text, pattern, form):
@@ -59,6 +62,23 @@ def test_stream_delivers_records_however_late_their_file_comes(spark, tmp_path):
     assert sorted(r.log_offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(15))
 
 
+def test_seen_positions_are_kept_as_ranges():
+    # Made-up offsets; the state object stands in for the one that Spark passes.
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, rng, seen = State(), np.random.default_rng(1), set()
+    for offsets in np.array_split(np.concatenate([rng.permutation(500), rng.permutation(500)]), 13):
+        frame = pd.DataFrame({"log_offset": np.append(offsets, offsets[:3]), "block": 0})
+        new = [k for part in _unseen((0, 0), iter([frame[:9], frame[9:]]), state) for k in part["log_offset"]]
+        assert sorted(new) == sorted(set(offsets.tolist()) - seen)
+        seen |= set(offsets.tolist())
+    assert state.get == ([0], [500])
+
+
 def test_stopped_stream_resumes_from_its_folder(spark, tmp_path):
     # Made-up records; the second file comes while the stream is stopped.
     topic, state = str(tmp_path / "data" / "ad_click_log.parquet"), str(tmp_path / "state")

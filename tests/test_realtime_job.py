@@ -186,6 +186,17 @@ def test_hour_long_trend_matches_static_form(spark, split):
     assert_same(rt.read_trend(spark, state_dir), ads.ad_click_trend(accepted, None, "60 minutes").toPandas())
 
 
+def test_sliding_windows_of_a_stream_hold_late_clicks(spark, split):
+    """The newest file comes first, so all others are late."""
+    data_dir, _, folders = split
+    tables = rt.AdJobTables(tempfile.mkdtemp(prefix="shoplens-state-"))
+    for epoch, folder in enumerate(reversed(folders)):
+        rt.process_ad_batch(spark.read.parquet(folder), epoch, tables, rt.AdJobConfig(apply_bans=False))
+    clicks = sources.parse_ad_log(sources.read_ad_records(spark, sources.table_path(data_dir, "ad_click_log")))
+    # The last file repeats one record of its own, which its micro-batch drops.
+    assert_same(rt.read_sliding_counts(spark, tables.root), ads.sliding_ad_counts(clicks).toPandas())
+
+
 @pytest.mark.parametrize("operator", ["daily_ad_counts", "user_ad_daily_counts", "sliding_ad_counts"])
 def test_stateless_parse_and_single_aggregation_run_on_a_stream(spark, split, operator):
     data_dir, root, folders = split
