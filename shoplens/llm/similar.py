@@ -75,8 +75,11 @@ def _summarise(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``n`` and ``token`` for the shingles of each prefix that other sets hold too."""
     entries = sets.select("doc_id", "n", "counted", F.posexplode("tokens").alias("at", "token"))
+    # Counted shingles need no position. Without one, a set's rows differ in the shingle only and
+    # take up less room on their way.
+    entries = entries.withColumn("at", F.when(F.col("at") >= F.col("counted"), F.col("at"))).select("doc_id", "n", "counted", "at", "token")
     common = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    shared = entries.join(common, "token").withColumn("is_counted", F.col("at") < F.col("counted"))
+    shared = entries.join(common, "token").withColumn("is_counted", F.isnull("at"))
     # Of the counted shingles, those no other set holds come first, then the rarest.
     order = Window.partitionBy("doc_id", "is_counted").orderBy("sets", "token")
     every = Window.partitionBy("doc_id", "is_counted")
