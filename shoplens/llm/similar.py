@@ -22,7 +22,7 @@ from shoplens.llm.storage import saved
 from shoplens.llm.textarrays import find_words, hash_windows, hash_words, mix64, text_blocks
 
 #: Part of all shingles (by hash) that comes first in the common order and is counted.
-COUNTED_SHARE = 0.27
+COUNTED_SHARE = 0.23
 #: Texts of one family that a task compares with as many others.
 CELL_TEXTS = 2000
 
