@@ -90,7 +90,8 @@ def _unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
         at = np.searchsorted(starts, offsets, "right") - 1
         seen = (at >= 0) & (offsets < stops[at]) if len(starts) else np.zeros(len(offsets), bool)
         starts, stops = _joined(np.append(starts, offsets[~seen]), np.append(stops, offsets[~seen] + 1))
-        yield frame[~seen].drop(columns="block")
+        if not seen.all():
+            yield frame[~seen].drop(columns="block")
     state.update((starts.tolist(), stops.tolist()))
 
 
