@@ -10,6 +10,8 @@
 * ``bought_together_job``: the products most often ordered together with each product.
 * ``traffic_report_job``, ``user_retention_job``, ``search_report_job``: traffic per day and area,
   returning users, and what follows each search keyword.
+* ``ad_attribution_job``: orders credited to the ads clicked before them.
+* ``recommend_products_job``: products that each user is likely to click next.
 * ``load_action_days_job``: load a raw delivery of the action log into the warehouse by day.
 
 Every job that reads the action log appends rows whose date or time does not parse to a quarantine
@@ -28,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import sources
 from shoplens.functions.labels import compose_key
 from shoplens.operators import actions as act
-from shoplens.operators import categories, orders, pageflow, regional, sessions, traffic
+from shoplens.operators import attribution, categories, orders, pageflow, recommend, regional, sessions, traffic
 from shoplens.operators.pageflow import DEFAULT_FLOW
-from shoplens.plans import offline
+from shoplens.plans import offline, realtime
 from shoplens.session import new_run_folder
 from shoplens.sinks import jdbc, warehouse
 
@@ -138,6 +140,20 @@ def search_report_job(spark: SparkSession, data_dir: str, quarantine: str | None
     return traffic.search_report(offline.checked_actions(spark, data_dir, quarantine))
 
 
+def ad_attribution_job(spark: SparkSession, data_dir: str, quarantine: str | None = None, ad_quarantine: str | None = None) -> DataFrame:
+    """Per ad, its clicks and the orders of users who clicked it last. Ad-click records that do not
+    parse are appended to ``ad_quarantine``, or a new folder below the job-state root."""
+    realtime.ad_log_rejects(spark, data_dir, ad_quarantine)
+    return attribution.ad_attribution(realtime.clicks(spark, data_dir), offline.checked_actions(spark, data_dir, quarantine))
+
+
+def recommend_products_job(spark: SparkSession, data_dir: str, until: str | None = None, n: int = 10, quarantine: str | None = None) -> DataFrame:
+    """The ``n`` products that each user is most likely to click next, learned from all users'
+    clicks logged up to and including ``until``."""
+    actions = offline.checked_actions(spark, data_dir, quarantine)
+    return recommend.recommend_products(actions, offline.read_products(spark, data_dir), until, n)
+
+
 def load_action_days_job(spark: SparkSession, data_dir: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Load the raw delivery ``action_delivery`` into warehouse table ``table``: days with accepted
     rows are replaced whole, other days stay, and unreadable rows go to the quarantine. Loading a
