@@ -8,10 +8,7 @@ copy and read only the pages they touch."""
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import new_array_folder, read_array, write_array
 from shoplens.llm.textarrays import find_words, hash_words, mix64, text_blocks
-from shoplens.session import state_root
 
 END = np.uint64(0xE17D_0000_0000_0001)
 #: Tokens a task merges before it sends them on.
@@ -129,30 +126,17 @@ def _figures(part: int, *figures: np.ndarray | int) -> pd.DataFrame:
     return pd.DataFrame({"part": np.array([part], np.int32), "keys": [b""], "counts": [np.hstack(figures).astype(np.int64).tobytes()]})
 
 
-def _write(folder: str, name: str, array: np.ndarray) -> None:
-    """Write under another name first, so that a repeated or lost attempt leaves no half file."""
-    attempt = f"{folder}/{name}.{uuid.uuid4().hex}"
-    with open(attempt, "wb") as file:
-        np.save(file, array)
-    os.replace(attempt, f"{folder}/{name}.npy")
-
-
 def _write_counts(folder: str, name: str, counts: np.ndarray) -> None:
     """One byte per count; those that need more are listed apart."""
     large = np.flatnonzero(counts >= 255)
-    _write(folder, f"large-{name}", np.stack([large, counts[large]]))
-    _write(folder, name, np.minimum(counts, 255).astype(np.uint8))
-
-
-@lru_cache(maxsize=4096)
-def _array(path: str) -> np.ndarray | None:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    write_array(folder, f"large-{name}", np.stack([large, counts[large]]))
+    write_array(folder, name, np.minimum(counts, 255).astype(np.uint8))
 
 
 def _read_counts(folder: str, name: str, at: np.ndarray) -> np.ndarray:
-    counts = _array(f"{folder}/{name}.npy")[at].astype(np.int64)
+    counts = read_array(f"{folder}/{name}.npy")[at].astype(np.int64)
     if (big := counts == 255).any():
-        where, size = _array(f"{folder}/large-{name}.npy")
+        where, size = read_array(f"{folder}/large-{name}.npy")
         counts[big] = size[np.searchsorted(where, at[big])]
     return counts
 
@@ -175,14 +159,14 @@ def _number(vocabulary: Vocabulary, tokens: np.ndarray, *columns: str) -> list[n
     """The number of each token (0: unknown) and its values in the named arrays."""
     out = [np.zeros(len(tokens), np.int64) for _ in range(len(columns) + 1)]
     for part, here in _by_part(tokens, vocabulary.parts):
-        words = _array(f"{vocabulary.folder}/words-{part}.npy")
+        words = read_array(f"{vocabulary.folder}/words-{part}.npy")
         if words is None:
             continue
         at, found = _lookup(words, tokens[here])
         here, at = here[found], at[found]
         out[0][here] = vocabulary.first[part] + at
         for values, name in zip(out[1:], columns):
-            values[here] = _array(f"{vocabulary.folder}/{name}-{part}.npy")[at]
+            values[here] = read_array(f"{vocabulary.folder}/{name}-{part}.npy")[at]
     return out
 
 
@@ -220,8 +204,8 @@ def _learn_words(docs: DataFrame, folder: str, parts: int) -> tuple[Vocabulary,
     def store(frame: pd.DataFrame) -> pd.DataFrame:
         part = int(frame.part.iloc[0])
         keys, counts = _merge_rows(frame, 1, np.uint64)
-        _write(folder, f"words-{part}", keys[0])
-        _write(folder, f"word-counts-{part}", counts)
+        write_array(folder, f"words-{part}", keys[0])
+        write_array(folder, f"word-counts-{part}", counts)
         return _figures(part, len(counts), counts.sum())
 
     found = docs.mapInArrow(count, _SCHEMA).groupBy("part").applyInPandas(store, _SCHEMA).select("part", "counts").collect()
@@ -269,23 +253,23 @@ def _store_runs(runs: DataFrame, vocabulary: Vocabulary, width: int) -> DataFram
         keys, counts = _merge_rows(frame, width, np.uint32)
         whole = keys[0] > 0
         own, n = keys[:, whole], counts[whole]
-        _write(folder, f"figures{width}-{part}", np.append(_count_counts(n), len(n)))
+        write_array(folder, f"figures{width}-{part}", np.append(_count_counts(n), len(n)))
         if len(n):
             first = np.flatnonzero(np.concatenate([[True], (own[:-1, 1:] != own[:-1, :-1]).any(axis=0)]))
             context, total = _hash(own[:-1, first]), np.add.reduceat(n, first)
             # Most contexts stand in the texts once: the word after them says all.
             once = np.flatnonzero(total == 1)
             once = once[np.argsort(context[once])]
-            _write(folder, f"once{width}-{part}", context[once])
-            _write(folder, f"next{width}-{part}", own[-1, first[once]])
+            write_array(folder, f"once{width}-{part}", context[once])
+            write_array(folder, f"next{width}-{part}", own[-1, first[once]])
             more = np.flatnonzero(total > 1)
             more = more[np.argsort(context[more])]
-            _write(folder, f"contexts{width}-{part}", context[more])
+            write_array(folder, f"contexts{width}-{part}", context[more])
             _write_counts(folder, f"totals{width}-{part}", np.concatenate([total[more], *(np.add.reduceat(v.astype(np.int64), first)[more] for v in (n == 1, n == 2, n > 2))]))
             rest = np.repeat(total > 1, np.diff(np.append(first, len(n))))
             run, n = _hash(own[:, rest]), n[rest]
             order = np.argsort(run)
-            _write(folder, f"runs{width}-{part}", run[order])
+            write_array(folder, f"runs{width}-{part}", run[order])
             _write_counts(folder, f"counts{width}-{part}", n[order])
         shorter, follows = _merge(keys[1:], np.where(whole, 1, counts))
         to = _part(_hash(shorter[:-1]), parts) if width > 2 else np.searchsorted(vocabulary.first, shorter[0], "right") - 1
@@ -301,11 +285,7 @@ def learn_model(docs: DataFrame, text: str = "text", order: int = 3) -> NgramMod
     if order < 2:
         raise ValueError(f"order must be 2 or more, not {order}")
     spark = docs.sparkSession
-    root = state_root(spark)
-    if "://" in root and not root.startswith("file://"):
-        raise ValueError(f"the model is mapped into memory, so {root} must be a mounted folder")
-    folder = f"{root.removeprefix('file://').removeprefix('file:')}/ngram-model-{uuid.uuid4().hex[:12]}"
-    os.makedirs(folder)
+    folder = new_array_folder(spark, "ngram-model")
     texts = docs.select(F.col(text).alias("text"))
     vocabulary, tokens = _learn_words(texts, folder, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
@@ -315,7 +295,7 @@ def learn_model(docs: DataFrame, text: str = "text", order: int = 3) -> NgramMod
         ids, counts = _merge_rows(frame, 1, np.uint32)
         follows = np.zeros(vocabulary.first[part + 1] - vocabulary.first[part], np.int64)
         follows[ids[0] - vocabulary.first[part]] = counts
-        _write(folder, f"word-follows-{part}", follows)
+        write_array(folder, f"word-follows-{part}", follows)
         return _figures(part, _count_counts(follows), np.bincount(np.minimum(follows, 3), minlength=4)[1:])
 
     runs = _count_runs(texts, vocabulary, order)
@@ -326,7 +306,7 @@ def learn_model(docs: DataFrame, text: str = "text", order: int = 3) -> NgramMod
     figures = np.zeros((order + 1, 5), np.int64)
     for width in range(2, order + 1):
         for part in range(vocabulary.parts):
-            if (here := _array(f"{folder}/figures{width}-{part}.npy")) is not None:
+            if (here := read_array(f"{folder}/figures{width}-{part}.npy")) is not None:
                 figures[width] += here
     discounts = [_discounts(follows[:4]), *(_discounts(n[:4]) for n in figures[2:])]
     types = int(figures[2, 4])
@@ -345,17 +325,17 @@ def _probabilities(model: NgramModel, tokens: np.ndarray, n: np.ndarray) -> tupl
         context = _hash(runs[-width:-1])
         run = mix64(context + runs[-1])
         for part, here in _by_part(context, model.vocabulary.parts):
-            once, contexts = (_array(f"{folder}/{name}{width}-{part}.npy") for name in ("once", "contexts"))
+            once, contexts = (read_array(f"{folder}/{name}{width}-{part}.npy") for name in ("once", "contexts"))
             if once is not None and len(once):
                 at, found = _lookup(once, context[here])
                 single, at = here[found], at[found]
-                same = _array(f"{folder}/next{width}-{part}.npy")[at] == runs[-1, single]
+                same = read_array(f"{folder}/next{width}-{part}.npy")[at] == runs[-1, single]
                 chance[single] = same * (1 - discounts[1]) + discounts[1] * chance[single]
             if contexts is None or not len(contexts):
                 continue
             at, found = _lookup(contexts, context[here])
             here, at = here[found], at[found]
-            place, seen = _lookup(_array(f"{folder}/runs{width}-{part}.npy"), run[here])
+            place, seen = _lookup(read_array(f"{folder}/runs{width}-{part}.npy"), run[here])
             times = np.where(seen, _read_counts(folder, f"counts{width}-{part}", place), 0)
             total, *by_count = (_read_counts(folder, f"totals{width}-{part}", at + i * len(contexts)) for i in range(4))
             backoff = discounts[1:] @ np.array(by_count)

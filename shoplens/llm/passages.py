@@ -11,7 +11,7 @@ many documents share an anchor, the strings around it are dealt one by one, by t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import new_array_folder, read_array, write_array
 from shoplens.llm.suffixes import common_prefixes, suffix_array
 from shoplens.llm.textarrays import hash_spans, mix64, text_blocks
 
@@ -30,11 +30,14 @@ LENGTH = 50
 ANCHOR = 20
 #: Never part of UTF-8 text.
 _BREAK = 0xFF
-#: Anchors, or bytes around anchors, that a task gathers before it sends them on.
-_ANCHORS_AT_ONCE = 2_000_000
+#: Pieces, or bytes of pieces, that a task gathers before it sends them on.
+_PIECES_AT_ONCE = 2_000_000
 _BYTES_AT_ONCE = 24_000_000
-#: Documents that may share an anchor before its strings are dealt one by one.
+#: Different pieces that may share an anchor before their strings are dealt one by one.
 CROWD = 10_000
+#: What a piece's earliest holder does with it: nothing, send it whole, or string by string.
+_ALONE, _WHOLE, _SINGLY = range(3)
+_PACKED = ("docs", "texts", "firsts", "lengths")
 
 
 class Stretches(NamedTuple):
@@ -75,12 +78,12 @@ def _shard(anchor: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values byte plane by byte plane, which a shuffle compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Values byte plane by byte plane, which a shuffle compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _unplane(packed: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _gather(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -89,52 +92,78 @@ def _gather(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - length), length)]
 
 
-def _shared_anchors(docs: DataFrame, shards: int, crowd: int) -> DataFrame:
-    """``doc_id`` and ``anchor`` of the anchors that two documents or more hold, and whether more
-    than ``crowd`` do."""
+def _note_pieces(docs: DataFrame, folder: str, shards: int, crowd: int) -> None:
+    """Store, by shard of its anchor, each piece that two documents hold or that shares its anchor
+    with another piece: its hash, its earliest holder and what that one does with it."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            anchor, doc = (np.concatenate(x) for x in zip(*held))
-            order = np.lexsort((doc, anchor))
-            anchor, doc = anchor[order], doc[order]
-            new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])])
-            anchor, doc = anchor[new], doc[new]
-            cuts = np.searchsorted(_shard(anchor, shards), np.arange(shards + 1))
+            anchor, piece, doc = (np.concatenate(x) for x in zip(*held))
+            # A shard needs only the lower half of its anchors.
+            key = _shard(anchor, shards).astype(np.uint64) << np.uint64(32) | anchor & np.uint64(0xFFFFFFFF)
+            order = np.lexsort((piece, key))
+            key, piece, doc = key[order], piece[order], doc[order]
+            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (piece[1:] != piece[:-1])]))
+            first = np.minimum.reduceat(doc, new)
+            columns = key[new].astype(np.uint32), piece[new], first, (np.maximum.reduceat(doc, new) > first).astype(np.uint8)
+            cuts = np.searchsorted(key[new] >> np.uint64(32), np.arange(shards + 1, dtype=np.uint64))
             some = np.flatnonzero(np.diff(cuts))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(some.astype(np.int32)), *(pa.array([_planes(v[cuts[i] : cuts[i + 1]]) for i in some], pa.binary()) for v in (anchor, doc))],
-                ["shard", "anchors", "docs"],
-            )
+            packed = [pa.array([_planes(v[cuts[i] : cuts[i + 1]]) for i in some], pa.binary()) for v in columns]
+            return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *packed], ["shard", "anchors", "pieces", "docs", "several"])
 
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, data, bounds in text_blocks(batch.column(1)):
                 found = _stretches(data, bounds)
                 if len(found.row):
-                    held.append((found.anchor, ids[row + found.row]))
-                if sum(len(a) for a, _ in held) > _ANCHORS_AT_ONCE:
+                    held.append((found.anchor, hash_spans(data, found.first, found.last + LENGTH), ids[row + found.row]))
+                if sum(len(a) for a, *_ in held) > _PIECES_AT_ONCE:
                     yield flush()
                     held = []
         if held:
             yield flush()
 
-    def keep_shared(frame: pd.DataFrame) -> pd.DataFrame:
-        anchor = np.concatenate([_unplane(x, np.uint64) for x in frame.anchors])
-        doc = np.concatenate([_unplane(x, np.int64) for x in frame.docs])
-        order = np.lexsort((doc, anchor))
-        anchor, doc = anchor[order], doc[order]
-        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])])
-        anchor, doc = anchor[new], doc[new]
+    def store(frame: pd.DataFrame) -> pd.DataFrame:
+        kinds = {"anchors": np.uint32, "pieces": np.uint64, "docs": np.int64, "several": np.uint8}
+        anchor, piece, doc, several = (np.concatenate([_unplane(x, kind) for x in frame[c]]) for c, kind in kinds.items())
+        order = np.lexsort((piece, anchor))
+        anchor, piece, doc, several = anchor[order], piece[order], doc[order], several[order]
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])]))
+        shared = (np.diff(np.append(new, len(piece))) > 1) | (np.maximum.reduceat(several, new) > 0)
+        anchor, piece, first = anchor[new], piece[new], np.minimum.reduceat(doc, new)
         group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))
-        holders = np.bincount(group)[group]
-        shared = holders > 1
-        return pd.DataFrame({"doc_id": doc[shared], "anchor": anchor[shared].view(np.int64), "crowded": holders[shared] > crowd})
-
-    sent = docs.mapInArrow(send, "shard int, anchors binary, docs binary")
-    return sent.groupBy("shard").applyInPandas(keep_shared, "doc_id long, anchor long, crowded boolean")
+        different = np.bincount(group)[group]
+        noted = np.flatnonzero(shared | (different > 1))
+        noted = noted[np.argsort(piece[noted])]
+        shard = frame["shard"].iloc[0]
+        write_array(folder, f"pieces-{shard}", piece[noted])
+        write_array(folder, f"holders-{shard}", first[noted])
+        write_array(folder, f"uses-{shard}", np.select([different > crowd, different > 1], [_SINGLY, _WHOLE], _ALONE)[noted].astype(np.uint8))
+        return pd.DataFrame({"noted": [len(noted)]})
+
+    sent = docs.mapInArrow(send, "shard int, anchors binary, pieces binary, docs binary, several binary")
+    sent.groupBy("shard").applyInPandas(store, "noted long").agg(F.sum("noted")).collect()
+
+
+def _look_up(folder: str, shard: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each piece is noted, its earliest holder and what that one does with it."""
+    found, holder, use = np.zeros(len(piece), bool), np.zeros(len(piece), np.int64), np.zeros(len(piece), np.uint8)
+    order = np.lexsort((piece, shard))
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(shard[order])) + 1, [len(order)]])
+    for here in (order[a:b] for a, b in zip(cuts, cuts[1:]) if b > a):
+        name = shard[here[0]]
+        noted = read_array(f"{folder}/pieces-{name}.npy")
+        if noted is None or not len(noted):
+            continue
+        at = np.minimum(np.searchsorted(noted, piece[here]), len(noted) - 1)
+        same = noted[at] == piece[here]
+        here, at = here[same], at[same]
+        found[here] = True
+        holder[here] = read_array(f"{folder}/holders-{name}.npy")[at]
+        use[here] = read_array(f"{folder}/uses-{name}.npy")[at]
+    return found, holder, use
 
 
 def _repeated_in_shard(frame: pd.DataFrame) -> pd.DataFrame:
@@ -148,17 +177,17 @@ def _repeated_in_shard(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _spans(frame: pd.DataFrame) -> pd.DataFrame:
-    doc, first, length = (np.concatenate([_unplane(x, np.int64) for x in frame[c]]) for c in ("docs", "firsts", "lengths"))
-    return pd.DataFrame({"doc_id": doc, "start": first, "stop": first + length})
+    doc, whole, first, length = (np.concatenate([_unplane(x, np.int64) for x in frame[c]]) for c in _PACKED)
+    return pd.DataFrame({"doc_id": doc, "text_hash": whole, "start": first, "stop": first + length})
 
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
-    doc, first, length = (np.concatenate([_unplane(x, np.int64) for x in frame[c]]) for c in ("docs", "firsts", "lengths"))
+    doc, whole, first, length = (np.concatenate([_unplane(x, np.int64) for x in frame[c]]) for c in _PACKED)
     data = np.frombuffer(b"".join(frame["bytes"]), np.uint8)
     start = np.cumsum(length) - length
     # Equal texts stand in the shard's text once, for the earliest document.
     order = np.lexsort((doc, hash_spans(data, start, start + length)))
-    doc, first, length, start = doc[order], first[order], length[order], start[order]
+    doc, whole, first, length, start = doc[order], whole[order], first[order], length[order], start[order]
     words = hash_spans(data, start, start + length)
     new = np.concatenate([[True], (words[1:] != words[:-1]) | (length[1:] != length[:-1])])
     kind = np.cumsum(new) - 1
@@ -182,62 +211,64 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     known = earliest[place[kind[which]] + offset] < doc[which]
     begins = np.flatnonzero(known & np.concatenate([[True], ~known[:-1] | (which[1:] != which[:-1])]))
     ends = np.flatnonzero(known & np.concatenate([~known[1:] | (which[1:] != which[:-1]), [True]]))
-    return pd.DataFrame({"doc_id": doc[which[begins]], "start": first[which[begins]] + offset[begins], "stop": first[which[ends]] + offset[ends] + LENGTH})
+    row = which[begins]
+    return pd.DataFrame({"doc_id": doc[row], "text_hash": whole[row], "start": first[row] + offset[begins], "stop": first[which[ends]] + offset[ends] + LENGTH})
 
 
-def _deal_texts(docs: DataFrame, shards: int, crowd: int) -> DataFrame:
-    """The texts around shared anchors by ``shard``; ``bytes`` is null where an earlier document
-    is known to hold the whole text."""
-    anchors = _shared_anchors(docs, shards, crowd).groupBy("doc_id")
-    lists = anchors.agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
+def _deal_pieces(docs: DataFrame, folder: str, shards: int) -> DataFrame:
+    """By ``shard``, the pieces to compare, and without ``bytes`` the spans whose strings earlier
+    documents are known to hold."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         size = 0
 
-        def rows(shard: np.ndarray, columns: tuple[np.ndarray, ...], texts: Callable[[np.ndarray], bytes | None]) -> pa.RecordBatch:
+        def rows(key: np.ndarray, columns: tuple[np.ndarray, ...], data: np.ndarray | None = None) -> pa.RecordBatch:
+            shard = _shard(key, shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             some = np.flatnonzero(np.diff(cuts))
             parts = [order[cuts[i] : cuts[i + 1]] for i in some]
             packed = [pa.array([_planes(v[p]) for p in parts], pa.binary()) for v in columns]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(some.astype(np.int32)), *packed, pa.array([texts(p) for p in parts], pa.binary())],
-                ["shard", "docs", "firsts", "lengths", "bytes"],
-            )
+            start = np.cumsum(columns[-1]) - columns[-1]
+            texts = [None if data is None else _gather(data, start[p], columns[-1][p]).tobytes() for p in parts]
+            return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *packed, pa.array(texts, pa.binary())], ["shard", *_PACKED, "bytes"])
 
         def flush() -> Iterator[pa.RecordBatch]:
-            key, word, doc, first, length = (np.concatenate([h[i] for h in held]) for i in range(5))
-            data = np.concatenate([h[5] for h in held])
-            start = np.cumsum(length) - length
-            order = np.lexsort((doc, length, word))
-            new = np.concatenate([[True], (word[order[1:]] != word[order[:-1]]) | (length[order[1:]] != length[order[:-1]])])
+            key, text, doc, whole, first, length, data = (np.concatenate(x) for x in zip(*held))
+            # Only the earliest holder here of a text sends it on.
+            order = np.lexsort((doc, text))
+            new = np.concatenate([[True], text[order[1:]] != text[order[:-1]]])
             earliest = np.empty_like(doc)
             earliest[order] = doc[order[new]][np.cumsum(new) - 1]
-            own, known = np.flatnonzero(doc == earliest), np.flatnonzero(doc > earliest)
-            yield rows(_shard(key[own], shards), (doc[own], first[own], length[own]), lambda p: _gather(data, start[own[p]], length[own[p]]).tobytes())
-            yield rows(_shard(mix64(doc[known].view(np.uint64)), shards), (doc[known], first[known], length[known]), lambda p: None)
+            own, known = doc == earliest, doc > earliest
+            columns = doc, whole, first, length
+            yield rows(key[own], tuple(x[own] for x in columns), data[np.repeat(own, length)])
+            yield rows(mix64(doc[known].view(np.uint64)), tuple(x[known] for x in columns))
 
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            lists = [(x.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())])) for x in batch.columns[2:]]
             for row, data, bounds in text_blocks(batch.column(1)):
-                found = _stretches(data, bounds)
-                wanted, crowded = (np.unique(x[offsets[row] : offsets[row + len(bounds) - 1]]) for x, offsets in lists)
-                some = np.isin(found.anchor, wanted)
-                if not some.any():
+                first, last, key, owner = _stretches(data, bounds)
+                noted, holder, use = _look_up(folder, _shard(key, shards), hash_spans(data, first, last + LENGTH))
+                if not noted.any():
                     continue
-                first, last, key, owner = (x[some] for x in found)
-                single = np.isin(key, crowded)
-                if single.any():
-                    strings = np.where(single, last - first + 1, 1)
-                    offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-                    first, last, key, owner, single = (np.repeat(x, strings) for x in (first, last, key, owner, single))
-                    first = first + offset
-                    last = np.where(single, first, last)
-                length = last - first + LENGTH
-                word = hash_spans(data, first, first + length)
-                held.append((np.where(single, word, key), word, ids[row + owner], first - bounds[owner], length, _gather(data, first, length)))
+                doc, whole = ids[row + owner], hash_spans(data, bounds[:-1], bounds[1:]).view(np.int64)[owner]
+                known = np.flatnonzero(noted & (holder < doc))
+                if len(known):
+                    apart = (first[known[1:]] != last[known[:-1]] + 1) | (owner[known[1:]] != owner[known[:-1]])
+                    begin, end = known[np.append(True, apart)], known[np.append(apart, True)]
+                    begins = first[begin] - bounds[owner[begin]]
+                    yield rows(mix64(doc[begin].view(np.uint64)), (doc[begin], whole[begin], begins, last[end] + LENGTH - first[begin]))
+                sent = np.flatnonzero(noted & (holder == doc) & (use != _ALONE))
+                single = use[sent] == _SINGLY
+                strings = np.where(single, last[sent] - first[sent] + 1, 1)
+                offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+                sent, single = np.repeat(sent, strings), np.repeat(single, strings)
+                start = first[sent] + offset
+                length = np.where(single, start, last[sent]) + LENGTH - start
+                text = hash_spans(data, start, start + length)
+                held.append((np.where(single, text, key[sent]), text, doc[sent], whole[sent], start - bounds[owner[sent]], length, _gather(data, start, length)))
                 size += int(length.sum())
                 if size > _BYTES_AT_ONCE:
                     yield from flush()
@@ -245,15 +276,18 @@ def _deal_texts(docs: DataFrame, shards: int, crowd: int) -> DataFrame:
         if held:
             yield from flush()
 
-    around = docs.join(lists, "doc_id").select("doc_id", "text", "anchors", "crowded")
-    return around.mapInArrow(send, "shard int, docs binary, firsts binary, lengths binary, bytes binary")
+    return docs.mapInArrow(send, "shard int, docs binary, texts binary, firsts binary, lengths binary, bytes binary")
 
 
 def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of byte spans (they may overlap) covered by strings that
-    also start in a document with a smaller id. ``docs`` has ``doc_id`` (long) and ``text``."""
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _deal_texts(docs, shards, crowd).groupBy("shard").applyInPandas(_repeated_in_shard, "doc_id long, start long, stop long")
+    """``doc_id``, ``text_hash``, ``start`` and ``stop`` of byte spans (they may overlap) covered by
+    strings that also start in a document with a smaller id. ``docs`` has ``doc_id`` (long, never
+    null) and ``text``; the hash tells rows with the same id apart."""
+    spark = docs.sparkSession
+    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = new_array_folder(spark, "passages")
+    _note_pieces(docs, folder, shards, crowd)
+    return _deal_pieces(docs, folder, shards).groupBy("shard").applyInPandas(_repeated_in_shard, "doc_id long, text_hash long, start long, stop long")
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
@@ -262,20 +296,27 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", crow
 
     A byte goes if it lies in a string of 50 bytes that also starts in a document with a
     smaller id, judged on the texts as they came. Null texts are empty. Ids must be integers;
-    rows that repeat an id count as one document, so neither removes the other's text. Strings
-    around anchors of more than ``crowd`` documents are compared one by one; the result is the same."""
+    rows that repeat an id count as one document, so neither removes the other's text. Rows without
+    an id come before or after no other: they keep their text and remove none. An empty table gives
+    no rows, and further columns of ``docs`` are ignored. Where more than ``crowd`` different pieces
+    share an anchor, their strings are compared one by one; the result is the same.
+
+    The session's checkpoint folder must be mounted on all machines."""
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = saved(find_repeats(rows, crowd)).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    found = find_repeats(rows.where("doc_id IS NOT NULL"), crowd)
+    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "text_hash"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, merged = [], []
-            for value, found in zip(batch.column(1), batch.column(2)):
+            whole = [h for _, data, bounds in text_blocks(batch.column(1)) for h in hash_spans(data, bounds[:-1], bounds[1:]).view(np.int64).tolist()]
+            for value, found, own in zip(batch.column(1), batch.column(2), whole):
                 data = value.as_buffer()
                 runs: list[list[int]] = []
                 if found.is_valid:
-                    pairs = found.values.flatten()
-                    for start, stop in zip(pairs[0].to_pylist(), pairs[1].to_pylist()):
+                    for start, stop, of in zip(*(x.to_pylist() for x in found.values.flatten())):
+                        if of != own:
+                            continue
                         if runs and start <= runs[-1][1]:
                             runs[-1][1] = max(runs[-1][1], stop)
                         else:

@@ -1,7 +1,12 @@
-"""Cutting lineage through the folder that all executors share."""
+"""Tables and arrays in the folder that all executors share."""
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import lru_cache
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import state_root
@@ -16,6 +21,31 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def new_array_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for arrays that tasks map into memory, below the session's checkpoint folder,
+    which must be mounted on all machines."""
+    root = state_root(spark)
+    if "://" in root and not root.startswith("file://"):
+        raise ValueError(f"arrays are mapped into memory, so {root} must be a mounted folder")
+    folder = f"{root.removeprefix('file://').removeprefix('file:')}/{name}-{uuid.uuid4().hex[:12]}"
+    os.makedirs(folder)
+    return folder
+
+
+def write_array(folder: str, name: str, array: np.ndarray) -> None:
+    """Write under another name first, so that a repeated or lost attempt leaves no half file."""
+    attempt = f"{folder}/{name}.{uuid.uuid4().hex}"
+    with open(attempt, "wb") as file:
+        np.save(file, array)
+    os.replace(attempt, f"{folder}/{name}.npy")
+
+
+@lru_cache(maxsize=4096)
+def read_array(path: str) -> np.ndarray | None:
+    """The stored array, mapped into memory; None if there is none."""
+    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+
+
 def read_columns(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)

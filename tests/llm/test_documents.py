@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
 from shoplens.llm.queries import tokenizer_path
+from shoplens.llm.storage import new_array_folder
 from shoplens.llm.suffixes import common_prefixes, suffix_array
 from shoplens.llm.textarrays import find_words, hash_words
 
@@ -133,12 +134,24 @@ def test_repeated_passages(docs, texts, nothing, crowd):
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_and_missing_ids_keep_their_own_text(spark):
+    """Only text that a smaller id holds goes, whichever rows share an id. The text is made up."""
+    rng = np.random.default_rng(5)
+    a, b, c = ("".join(rng.choice(list("abcdefgh "), 120)) for _ in range(3))
+    rows = [(1, a), (2, a + b), (2, c + b), (2, a + b), (None, c), (None, a), (3, c), (3, None), (4, "")]
+    got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((r.doc_id or 0, bytes(r.kept_bytes).decode()) for r in got)
+    assert left == sorted([(1, a), (2, b), (2, b), (2, c + b), (0, c), (0, a), (3, ""), (3, ""), (4, "")])
+
+
 def test_no_shard_gathers_a_common_passage(spark):
     rng = np.random.default_rng(7)
     own = lambda: "".join(rng.choice(list("abcdefghijklmnop "), 60))
     common = own() + own() + own()
     rows = spark.createDataFrame([(i, own() + common + own()) for i in range(2000)], "doc_id long, text string")
-    dealt = passages._deal_texts(rows.repartition(4), 32, crowd=100).groupBy("shard").agg(F.sum(F.length("docs") / 8).alias("n")).collect()
+    rows, folder = rows.repartition(4), new_array_folder(spark, "passages")
+    passages._note_pieces(rows, folder, 32, crowd=100)
+    dealt = passages._deal_pieces(rows, folder, 32).groupBy("shard").agg(F.sum(F.length("docs") / 8).alias("n")).collect()
     assert max(r.n for r in dealt) < 3 * sum(r.n for r in dealt) / 32
 
 
