@@ -147,6 +147,42 @@ def _lookup(array: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, array[at] == wanted
 
 
+def _places(keys: np.ndarray, parts: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each key, of 2 ** ``bits`` in its hash range, and the half that is stored."""
+    inside = (keys >> np.uint64(32)) * np.uint64(parts) & np.uint64(0xFFFFFFFF)
+    return (inside >> np.uint64(32 - bits)).astype(np.int64), keys.astype(np.uint32)
+
+
+def _write_keys(folder: str, name: str, keys: np.ndarray, parts: int) -> np.ndarray:
+    """Store the distinct keys of one hash range and return their order there.
+
+    Keys lie in buckets of about eight to sixteen, so half of each is enough to tell it from the
+    others: one in some 300 million keys is taken for another, however many there are."""
+    bits = max(0, len(keys).bit_length() - 4)
+    bucket, half = _places(keys, parts, bits)
+    order = np.lexsort((half, bucket))
+    write_array(folder, f"starts-{name}", np.searchsorted(bucket[order], np.arange((1 << bits) + 1)).astype(np.uint32))
+    write_array(folder, name, half[order])
+    return order
+
+
+def _find_keys(folder: str, name: str, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` among the stored ones and whether each is there."""
+    stored = read_array(f"{folder}/{name}.npy")
+    if stored is None or not len(stored):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    starts = read_array(f"{folder}/starts-{name}.npy")
+    bucket, half = _places(keys, parts, (len(starts) - 1).bit_length() - 1)
+    low, stop = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    high = stop
+    for _ in range(int((stop - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        after = (low < high) & (stored[np.minimum(middle, len(stored) - 1)] < half)
+        low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+    at = np.minimum(low, len(stored) - 1)
+    return at, (low < stop) & (stored[at] == half)
+
+
 def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """The hash ranges that ``keys`` touch, and the positions of their keys in rising order."""
     order = np.argsort(keys)
@@ -259,17 +295,15 @@ def _store_runs(runs: DataFrame, vocabulary: Vocabulary, width: int) -> DataFram
             context, total = _hash(own[:-1, first]), np.add.reduceat(n, first)
             # Most contexts stand in the texts once: the word after them says all.
             once = np.flatnonzero(total == 1)
-            once = once[np.argsort(context[once])]
-            write_array(folder, f"once{width}-{part}", context[once])
+            once = once[_write_keys(folder, f"once{width}-{part}", context[once], parts)]
             write_array(folder, f"next{width}-{part}", own[-1, first[once]])
             more = np.flatnonzero(total > 1)
-            more = more[np.argsort(context[more])]
-            write_array(folder, f"contexts{width}-{part}", context[more])
+            more = more[_write_keys(folder, f"contexts{width}-{part}", context[more], parts)]
             _write_counts(folder, f"totals{width}-{part}", np.concatenate([total[more], *(np.add.reduceat(v.astype(np.int64), first)[more] for v in (n == 1, n == 2, n > 2))]))
             rest = np.repeat(total > 1, np.diff(np.append(first, len(n))))
             run, n = _hash(own[:, rest]), n[rest]
-            order = np.argsort(run)
-            write_array(folder, f"runs{width}-{part}", run[order])
+            # A run's hash range is that of its context, so its own hash spreads over a single one.
+            order = _write_keys(folder, f"runs{width}-{part}", run, 1)
             _write_counts(folder, f"counts{width}-{part}", n[order])
         shorter, follows = _merge(keys[1:], np.where(whole, 1, counts))
         to = _part(_hash(shorter[:-1]), parts) if width > 2 else np.searchsorted(vocabulary.first, shorter[0], "right") - 1
@@ -324,20 +358,23 @@ def _probabilities(model: NgramModel, tokens: np.ndarray, n: np.ndarray) -> tupl
     for width, discounts in enumerate(model.discounts[1:], 2):
         context = _hash(runs[-width:-1])
         run = mix64(context + runs[-1])
-        for part, here in _by_part(context, model.vocabulary.parts):
-            once, contexts = (read_array(f"{folder}/{name}{width}-{part}.npy") for name in ("once", "contexts"))
-            if once is not None and len(once):
-                at, found = _lookup(once, context[here])
+        parts = model.vocabulary.parts
+        for part, here in _by_part(context, parts):
+            at, found = _find_keys(folder, f"once{width}-{part}", context[here], parts)
+            if found.any():
                 single, at = here[found], at[found]
                 same = read_array(f"{folder}/next{width}-{part}.npy")[at] == runs[-1, single]
                 chance[single] = same * (1 - discounts[1]) + discounts[1] * chance[single]
-            if contexts is None or not len(contexts):
+                here = here[~found]
+            at, found = _find_keys(folder, f"contexts{width}-{part}", context[here], parts)
+            if not found.any():
                 continue
-            at, found = _lookup(contexts, context[here])
             here, at = here[found], at[found]
-            place, seen = _lookup(read_array(f"{folder}/runs{width}-{part}.npy"), run[here])
-            times = np.where(seen, _read_counts(folder, f"counts{width}-{part}", place), 0)
-            total, *by_count = (_read_counts(folder, f"totals{width}-{part}", at + i * len(contexts)) for i in range(4))
+            place, seen = _find_keys(folder, f"runs{width}-{part}", run[here], 1)
+            times = np.zeros(len(here), np.int64)
+            times[seen] = _read_counts(folder, f"counts{width}-{part}", place[seen])
+            contexts = len(read_array(f"{folder}/contexts{width}-{part}.npy"))
+            total, *by_count = (_read_counts(folder, f"totals{width}-{part}", at + i * contexts) for i in range(4))
             backoff = discounts[1:] @ np.array(by_count)
             chance[here] = (times - discounts[np.minimum(times, 3)] + backoff * chance[here]) / total
     return chance, count[back]
