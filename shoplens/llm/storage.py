@@ -4,21 +4,36 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.session import state_root
+from shoplens.session import new_run_folder, state_root
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each table written meanwhile as soon as it is. Otherwise they stay
+    on disk until the driver next collects garbage, which may be after many more queries."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, write it to the session's checkpoint folder and read it from
-    there afterwards, so lost executors cost no recomputation."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{state_root(spark)}/rdd")
-    return df.checkpoint()
+    """Compute ``df`` once, write it below the session's checkpoint folder and read it from
+    there afterwards, so lost executors cost no recomputation. Its shuffle files are removed."""
+    folder = new_run_folder(df.sparkSession, "saved")
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def new_array_folder(spark: SparkSession, name: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
 from shoplens.llm.queries import tokenizer_path
-from shoplens.llm.storage import new_array_folder
+from shoplens.llm.storage import new_array_folder, saved
 from shoplens.llm.suffixes import common_prefixes, suffix_array
 from shoplens.llm.textarrays import find_words, hash_words
 
@@ -155,6 +155,15 @@ def test_no_shard_gathers_a_common_passage(spark):
     assert max(r.n for r in dealt) < 3 * sum(r.n for r in dealt) / 32
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+", blocks.getAllFiles().mkString(" ")))
+    before = shuffled()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert sorted(map(tuple, saved(counts).collect())) == sorted((k, len(range(k, 1000, 7))) for k in range(7))
+    assert shuffled() <= before
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for size in (1, 2, 7, 40, 200):
