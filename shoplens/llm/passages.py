@@ -138,9 +138,9 @@ def _note_pieces(docs: DataFrame, folder: str, shards: int, crowd: int) -> None:
         noted = np.flatnonzero(shared | (different > 1))
         noted = noted[np.argsort(piece[noted])]
         shard = frame["shard"].iloc[0]
-        write_array(folder, f"pieces-{shard}", piece[noted])
-        write_array(folder, f"holders-{shard}", first[noted])
-        write_array(folder, f"uses-{shard}", np.select([different > crowd, different > 1], [_SINGLY, _WHOLE], _ALONE)[noted].astype(np.uint8))
+        use = np.select([different > crowd, different > 1], [_SINGLY, _WHOLE], _ALONE).astype(np.uint8)
+        # One file, since a task opens those of all shards.
+        write_array(folder, f"notes-{shard}", np.concatenate([x[noted].view(np.uint8) for x in (piece, first, use)]))
         return pd.DataFrame({"noted": [len(noted)]})
 
     sent = docs.mapInArrow(send, "shard int, anchors binary, pieces binary, docs binary, several binary")
@@ -154,15 +154,17 @@ def _look_up(folder: str, shard: np.ndarray, piece: np.ndarray) -> tuple[np.ndar
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(shard[order])) + 1, [len(order)]])
     for here in (order[a:b] for a, b in zip(cuts, cuts[1:]) if b > a):
         name = shard[here[0]]
-        noted = read_array(f"{folder}/pieces-{name}.npy")
-        if noted is None or not len(noted):
+        notes = read_array(f"{folder}/notes-{name}.npy")
+        if notes is None or not len(notes):
             continue
+        size = len(notes) // 17
+        noted, holders, uses = notes[: 8 * size].view(np.uint64), notes[8 * size : 16 * size].view(np.int64), notes[16 * size :]
         at = np.minimum(np.searchsorted(noted, piece[here]), len(noted) - 1)
         same = noted[at] == piece[here]
         here, at = here[same], at[same]
         found[here] = True
-        holder[here] = read_array(f"{folder}/holders-{name}.npy")[at]
-        use[here] = read_array(f"{folder}/uses-{name}.npy")[at]
+        holder[here] = holders[at]
+        use[here] = uses[at]
     return found, holder, use
 
 

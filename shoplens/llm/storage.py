@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import new_run_folder, state_root
 
+#: Arrays that a process keeps mapped. Tasks visit all arrays of a table in turn, so if they were
+#: more than this, each visit would open its file again. Linux allows a process 65,530 maps.
+MOST_MAPPED = 40_000
+
 
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
@@ -55,10 +59,10 @@ def write_array(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(attempt, f"{folder}/{name}.npy")
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=MOST_MAPPED)
 def read_array(path: str) -> np.ndarray | None:
     """The stored array, mapped into memory; None if there is none."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    return np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
 
 
 def read_columns(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
 from shoplens.llm.queries import tokenizer_path
-from shoplens.llm.storage import new_array_folder, saved
+from shoplens.llm.storage import new_array_folder, read_array, saved, write_array
 from shoplens.llm.suffixes import common_prefixes, suffix_array
 from shoplens.llm.textarrays import find_words, hash_words
 
@@ -155,6 +155,15 @@ def test_no_shard_gathers_a_common_passage(spark):
     assert max(r.n for r in dealt) < 3 * sum(r.n for r in dealt) / 32
 
 
+def test_arrays_visited_in_turn_are_opened_once(spark):
+    folder = new_array_folder(spark, "many")
+    paths = [f"{folder}/{i}.npy" for i in range(5000)]
+    for i in range(len(paths)):
+        write_array(folder, str(i), np.array([i]))
+    first = [read_array(path) for path in paths]
+    assert all(read_array(path) is array for path, array in zip(paths, first))
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+", blocks.getAllFiles().mkString(" ")))
