@@ -64,6 +64,14 @@ def test_recommendations_are_personal(spark):
     assert own >= 0.95 * len(got)
 
 
+def test_recommendations_for_long_ids(spark):
+    far = 10**12
+    rows = [action(user=u * far, click_product=p * far, click_category=1) for u, p in [(1, 5), (2, 6), (3, 5)]]
+    got = recommend_products(type_actions(actions_df(spark, rows)), _products(spark, [5 * far, 6 * far, 7 * far])).collect()
+    assert {(r.user_id, r.product_id) for r in got} == {(u * far, p * far) for u in (1, 2, 3) for p in (5, 6)}
+    assert len(got) == 6 and all(r.product_name == f"product {r.product_id}" for r in got)
+
+
 def test_few_or_no_clicks_give_short_lists(spark):
     actions = type_actions(actions_df(spark, [action(user=1, click_product=5, click_category=1), action(user=2, click_product=6, click_category=1)]))
     got = recommend_products(actions, _products(spark, [5, 6, 7])).collect()
