@@ -25,6 +25,9 @@ from shoplens.llm.textarrays import find_words, hash_windows, hash_words, mix64,
 COUNTED_SHARE = 0.23
 #: Texts of one family that a task compares with as many others.
 CELL_TEXTS = 2000
+#: Bits by which texts that no family needs are told apart before they are shuffled. With very many
+#: families more texts get through, to be dropped afterwards.
+SIEVE_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -135,10 +138,10 @@ def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarra
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     shared = np.zeros((len(n), len(n)), np.float32)
-    step = max(256, (1 << 22) // max(1, len(n)))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+    step, columns = max(256, (1 << 22) // max(1, len(n))), int(column[-1]) + 1 if len(column) else 0
+    for start in range(0, columns, step):
         a, b = np.searchsorted(column, [start, start + step])
-        block = np.zeros((len(n), step), np.float32)
+        block = np.zeros((len(n), min(step, columns - start)), np.float32)
         block[owner[a:b], column[a:b] - start] = 1
         shared += block @ block.T
     linked = (100 * shared >= percent * (n[:, None] + n - shared)) & (n > 0) & (n[:, None] > 0)
@@ -153,6 +156,15 @@ def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarra
     return root
 
 
+def _sieve(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``ids``, and with all others. The
+    rows stay where they are: only a table of bits, of bounded size, is sent to them."""
+    place = F.expr(f"pmod(xxhash64(doc_id), {SIEVE_BITS})").alias("place")
+    bits = ids.select(place).groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits"))
+    near = rows.select("*", place).join(F.broadcast(bits), F.expr("place div 64 = word"))
+    return near.where("getbit(bits, int(place % 64)) = 1").select(rows.columns)
+
+
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -163,9 +175,11 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", widt
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = saved(_summarise(rows, width, percent))
     key = ["n", "key1", "key2"]
-    firsts = sets.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("first"))
+    # Equal sets have equal shingles, so each is sent once and kept under its smallest id.
+    whole = F.min("doc_id").alias("doc_id"), F.first("counted").alias("counted"), F.first("tokens").alias("tokens")
+    distinct = saved(sets.where("n > 0").groupBy(*key).agg(*whole).where("doc_id is not null"))
+    firsts = distinct.select(*key, F.col("doc_id").alias("first"))
     same = saved(sets.select("doc_id", *key).join(firsts, key, "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")))
-    distinct = sets.join(same.where("doc_id = first and n > 0").select("doc_id").distinct(), "doc_id", "left_semi")
     cells = saved(_cells(_families(_prefixes(distinct, percent)), percent))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -178,7 +192,7 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", widt
         joined = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[joined], "b": ids[root[joined]]})
 
-    texts = rows.join(cells.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = _sieve(rows, cells).dropDuplicates(["doc_id"])
     links = texts.join(cells, "doc_id").groupBy("family", "cell").applyInPandas(compare, "a long, b long")
     components = find_components(links)
     return same.join(components, F.col("first") == F.col("node"), "left").select(

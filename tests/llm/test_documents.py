@@ -4,6 +4,7 @@ nulls, empty and repeated texts, ties, foreign scripts and columns whose names c
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -94,6 +95,30 @@ def test_similar_groups(docs, texts, nothing):
     assert similar.similar_groups(nothing).count() == 0
 
 
+def test_few_sets_are_compared_in_little_memory():
+    values, bounds = np.tile(np.arange(20, dtype=np.uint64), 3), np.array([0, 20, 40, 60])
+    tracemalloc.start()
+    try:
+        assert similar.link_sets(values, bounds, 85).tolist() == [0, 0, 0]
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_only_texts_of_families_are_shuffled(spark, monkeypatch):
+    sieved = []
+    sieve = similar._sieve
+    monkeypatch.setattr(similar, "_sieve", lambda rows, ids: sieved.append((sieve(rows, ids), ids)) or sieved[-1][0])
+    rng = np.random.default_rng(6)
+    texts = [" ".join(map(str, rng.integers(0, 10**9, 30))) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *(t + " end" for t in texts[:5])])], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in similar.similar_groups(docs).collect()}
+    assert groups == {i: i % 200 for i in range(205)}
+    rows, ids = sieved[0]
+    kept, needed = ({r.doc_id for r in df.select("doc_id").collect()} for df in (rows, ids))
+    assert needed == {*range(5), *range(200, 205)} and needed <= kept and len(kept) < 12
+
+
 def test_mixture(docs, texts, nothing):
     rows = mixing.mix_documents(docs).collect()
     assert len(rows) == len(texts) and all(r.taken in (0, r.size, 2 * r.size) for r in rows)
