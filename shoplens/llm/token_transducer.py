@@ -3,9 +3,9 @@
 Merging the pair of lowest rank again and again gives the one sequence of tokens in which no
 merge ever crosses a border between neighbours. So a word can be read byte by byte: a thread
 follows every token that may be under way, and a token that ends here is taken if it stays apart
-from the one before it. The threads together, with the tokens they disagree on, are one state of
-a deterministic transducer. As soon as all threads agree on a token, it is put out. States and
-transitions are built when a text first needs them.
+from the one before it. The threads together are one state of a deterministic transducer, which
+puts out the token that ends with each byte. States and transitions are built when a text first
+needs them.
 
 Decoding is a state machine too: its state is the unfinished character at the end."""
 
@@ -103,10 +103,11 @@ class Ranks:
 
 
 class Transducer:
-    """Reads the bytes of a word and puts out its tokens.
+    """Reads the bytes of a word and puts out, for each, the token that ends there.
 
-    A state is its threads, each as (place in the tree of tokens, tokens not yet put out), and
-    the last token put out, -1 at the start of a word."""
+    A state is its threads, each as (place in the tree of tokens, the token before it). That token
+    is -1 at the start of a word. Going back from the end of the word, token by token, gives its
+    tokens, so states need not hold what lies further back, and different words share them."""
 
     def __init__(self, ranks: Ranks):
         self.ranks = ranks
@@ -115,64 +116,58 @@ class Transducer:
     def _restart(self) -> None:
         """Forget everything but the start of a word."""
         self.ranks.forget()
-        start = ((0, ()),), -1
+        start = ((0, -1),)
         self.numbers, self.states, self.moves = {start: 0}, [start], [{}]
 
-    def _build(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state that follows, and what is put out on the way there."""
-        step, apart = self.ranks.next.get, self.ranks.apart
-        threads, last = self.states[number]
-        left, ended, out = [], None, ()
-        for place, tokens in threads:
+    def _build(self, number: int, byte: int) -> tuple[int, int]:
+        """The state that follows, and the token that ends with this byte."""
+        step, known, apart = self.ranks.next.get, self.ranks.known_apart.get, self.ranks.apart
+        left, ended = [], -1
+        for place, before in self.states[number]:
             found = step(place << 8 | byte)
-            if found is None:
-                continue
-            place, goes_on, token = found
-            if token >= 0 and ended is None:
-                before = tokens[-1] if tokens else last
-                if before < 0 or apart(before, token):
-                    ended = *tokens, token
-            if goes_on:
-                left.append((place, tokens))
+            if found is not None:
+                place, goes_on, token = found
+                if token >= 0 and ended < 0 and (before < 0 or known(before << 32 | token) or apart(before, token)):
+                    ended = token
+                if goes_on:
+                    left.append((place, before))
+        if ended < 0:
+            raise ValueError(f"no token for byte {byte}")
         left.append((0, ended))
-        if left[0][1]:  # else the oldest thread agrees to nothing
-            agreed, shortest = 0, min(len(tokens) for _, tokens in left)
-            while agreed < shortest and all(tokens[agreed] == ended[agreed] for _, tokens in left):
-                agreed += 1
-            if agreed:
-                out, last = ended[:agreed], ended[agreed - 1]
-                left = [(place, tokens[agreed:]) for place, tokens in left]
-        state, moves = (tuple(left), last), self.moves[number]
+        state, moves = tuple(left), self.moves[number]
         if len(self.states) > MOST_STATES:
             self._restart()
         following = self.numbers.setdefault(state, len(self.states))
         if following == len(self.states):
             self.states.append(state)
             self.moves.append({})
-        moves[byte] = following, out
-        return following, out
+        moves[byte] = following, ended
+        return following, ended
 
     def encode(self, word: bytes) -> list[int]:
         """Tokens of one word. A word that is itself a token is that token."""
         if word in self.ranks.ranks:
             return [self.ranks.ranks[word]]
-        state, out = 0, []
+        if not word:
+            return []
+        state, ends = 0, []
         for byte in word[:-1]:
-            state, tokens = self.moves[state].get(byte) or self._build(state, byte)
-            if tokens:
-                out += tokens
-        return out + self._finish(state, word[-1]) if word else out
-
-    def _finish(self, number: int, byte: int) -> list[int]:
-        """All that is left to put out when a word ends with this byte; no state follows."""
+            state, token = self.moves[state].get(byte) or self._build(state, byte)
+            ends.append(token)
+        ends.append(self._finish(state, word[-1]))
+        out, at = [], len(word)
+        while at:
+            out.append(ends[at - 1])
+            at -= len(self.ranks.content[out[-1]])
+        return out[::-1]
+
+    def _finish(self, number: int, byte: int) -> int:
+        """The token that ends with the last byte of a word; no state follows."""
         step, apart = self.ranks.next.get, self.ranks.apart
-        threads, last = self.states[number]
-        for place, tokens in threads:
+        for place, before in self.states[number]:
             found = step(place << 8 | byte)
-            if found is not None and (token := found[2]) >= 0:
-                before = tokens[-1] if tokens else last
-                if before < 0 or apart(before, token):
-                    return [*tokens, token]
+            if found is not None and (token := found[2]) >= 0 and (before < 0 or apart(before, token)):
+                return token
         raise ValueError(f"no token for byte {byte}")
 
 

@@ -154,6 +154,16 @@ def test_transducer_forgets_states_without_changing_tokens(monkeypatch):
     assert len(machine.states) <= 22
 
 
+def test_words_with_a_common_end_share_states():
+    ranks, library = _library(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    machine, rng = token_transducer.Transducer(token_transducer.Ranks(ranks)), random.Random(5)
+    # Made-up words of syllables, nearly all of them met once.
+    words = ["".join(rng.choices(["ver", "schung", "tion", "ment", "ei", "lo", "and", "ro"], k=6)) for _ in range(5000)]
+    for word in words:
+        assert machine.encode(word.encode()) == library.encode_ordinary(word)
+    assert len(machine.states) < 2500
+
+
 def test_stream_decoding_waits_for_whole_characters():
     stream = token_transducer.Utf8Stream({1: b"a\xe6", 2: b"\x97", 3: b"\xa5b", 4: b"\xff"})
     assert [stream.feed([1]), stream.feed([2]), stream.feed([3]), stream.feed([4, 9]), stream.feed([1]), stream.close()] == ["a", "", "日b", "�", "a", "�"]
