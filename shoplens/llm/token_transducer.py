@@ -7,6 +7,9 @@ from the one before it. The threads together are one state of a deterministic tr
 puts out the token that ends with each byte. States and transitions are built when a text first
 needs them.
 
+Most new words of a text are short and lead to states that no other word uses. Such words are read
+side by side instead, one byte of each at a time, and their threads are followed as they are.
+
 Decoding is a state machine too: its state is the unfinished character at the end."""
 
 from __future__ import annotations
@@ -14,9 +17,8 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
-from array import array
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,14 @@ from shoplens.llm.textarrays import text_blocks
 #: States that a task builds, and letters of the words that it remembers, before it starts anew.
 MOST_STATES = 60_000
 REMEMBERED_LETTERS = 4_000_000
+#: Words up to this many bytes are read side by side, and so many of them at once.
+SHORT_WORD = 64
+_SIDE_BY_SIDE = 16_384
+#: Answers about pairs of tokens that are kept for reading side by side, as a power of two.
+_PAIR_BITS = 20
 _ROW_BLOCK = 256
 _NEVER = 1 << 40
+_SPREAD, _MOST = np.int64(0x1E3779B97F4A7C15), np.int64(2**63 - 1)
 
 
 class Ranks:
@@ -42,19 +50,31 @@ class Ranks:
         self.ranks = ranks
         self.content = {i: token for token, i in ranks.items()}
         self._merges: dict[int, list[tuple[int, bytes, bytes]]] = {}
-        places, token_at = {b"": 0}, {}
+        token_at = {}
         for token, i in ranks.items():
-            for end in range(1, len(token) + 1):
-                places.setdefault(token[:end], len(places))
             whole, merges = self._merge(token)
             if whole:
                 token_at[token], self._merges[i] = i, merges
-        inner = {text[:-1] for text in places}
+        inner = {b"": None} | {token[:end]: None for token in ranks for end in range(1, len(token))}
+        #: Places that others follow have the lowest numbers.
+        places = {text: place for place, text in enumerate(inner | dict.fromkeys(ranks))}
         #: By place and byte: the place that follows, whether any follows that one, and the token
         #: that ends there if merging its bytes gives it back, else -1.
         self.next = {
             places[text[:-1]] << 8 | text[-1]: (place, text in inner, token_at.get(text, -1)) for text, place in places.items() if text
         }
+        # The same as arrays, which take a byte in two halves to stay small.
+        moves = np.array(list(self.next), np.int64)
+        halves, row = np.unique(moves >> 4, return_inverse=True)
+        self.inner, self._first_half = len(inner), np.zeros(len(inner) << 4, np.int32)
+        self._first_half[halves] = np.arange(1, len(halves) + 1)
+        self._second_half = np.full(len(halves) + 1 << 4, -1, np.int32)
+        self._second_half[row + 1 << 4 | moves & 15] = [place for place, _, _ in self.next.values()]
+        self.token_at = np.array([token_at.get(text, -1) for text in places], np.int32)
+        self.sizes = np.zeros(max(self.content, default=0) + 1, np.int64)
+        self.sizes[list(self.content)] = list(map(len, self.content.values()))
+        #: Pairs of tokens met lately, each with its answer in the lowest bit.
+        self._pairs = np.full(1 << _PAIR_BITS, -1, np.int64)
         self.forget()
 
     def forget(self) -> None:
@@ -86,6 +106,25 @@ class Ranks:
             known = self.known_apart[a << 32 | b] = self._stay_apart(self._merges[a], self._merges[b])
         return known
 
+    def follow(self, places: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The places that follow these, each by its byte, or -1."""
+        return self._second_half[self._first_half[places << 4 | data >> 4] << 4 | data & 15]
+
+    def all_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`apart` for many pairs. Any token stays apart from the start of a word, -1."""
+        pairs = a.astype(np.int64) << 31 | b
+        slots = (pairs * _SPREAD & _MOST) >> (63 - _PAIR_BITS)
+        known = self._pairs[slots]
+        out = (known & 1 == 1) | (a < 0)
+        unknown = np.flatnonzero((known >> 1 != pairs) & (a >= 0))
+        if len(unknown):
+            new, where = np.unique(pairs[unknown], return_inverse=True)
+            merges = self._merges
+            answers = np.array([self._stay_apart(merges[pair >> 31], merges[pair & 0x7FFFFFFF]) for pair in new.tolist()])[where]
+            out[unknown] = answers
+            self._pairs[slots[unknown]] = pairs[unknown] << 1 | answers
+        return out
+
     def _stay_apart(self, left: list[tuple[int, bytes, bytes]], right: list[tuple[int, bytes, bytes]]) -> bool:
         i = j = 0
         while True:
@@ -161,6 +200,55 @@ class Transducer:
             at -= len(self.ranks.content[out[-1]])
         return out[::-1]
 
+    def encode_all(self, words: Sequence[bytes]) -> list[bytes]:
+        """Tokens of many words, each as 32-bit little-endian numbers."""
+        out, short, ranks = [b""] * len(words), [], self.ranks.ranks
+        for i, word in enumerate(words):
+            if 0 < len(word) <= SHORT_WORD and word not in ranks:
+                short.append(i)
+            else:
+                out[i] = np.array(self.encode(word), "<u4").tobytes()
+        for start in range(0, len(short), _SIDE_BY_SIDE):
+            chosen = short[start : start + _SIDE_BY_SIDE]
+            for i, tokens in zip(chosen, self._side_by_side([words[i] for i in chosen])):
+                out[i] = tokens
+        return out
+
+    def _side_by_side(self, words: list[bytes]) -> Iterator[bytes]:
+        ranks, data = self.ranks, np.frombuffer(b"".join(words), np.uint8)
+        bounds = np.cumsum([0, *map(len, words)])
+        goes_on = np.ones(len(data), bool)
+        goes_on[bounds[1:] - 1] = False
+        ended = np.full(len(data), -1, np.int32)  # the token that ends with each byte
+        # Where each word is read, and its threads: where, the place in the tree, the token before.
+        heads = at = bounds[:-1]
+        place, before = np.zeros(len(at), np.int32), np.full(len(at), -1, np.int32)
+        while len(heads):
+            place = ranks.follow(place, data[at])
+            found = np.flatnonzero(place >= 0)
+            at, place, before = at[found], place[found], before[found]
+            token = ranks.token_at[place]
+            whole = np.flatnonzero(token >= 0)
+            taken = whole[ranks.all_apart(before[whole], token[whole])]
+            ended[at[taken]] = token[taken]
+            if (missing := ended[heads] < 0).any():
+                raise ValueError(f"no token for byte {data[heads[missing][0]]}")
+            heads = heads[goes_on[heads]]
+            left = np.flatnonzero((place < ranks.inner) & goes_on[at])
+            place = np.concatenate([place[left], np.zeros(len(heads), np.int32)])
+            before = np.concatenate([before[left], ended[heads]])
+            at, heads = np.concatenate([at[left], heads]) + 1, heads + 1
+        # Going back from the end of each word gives the tokens that it consists of.
+        used, start, end = np.zeros(len(data), bool), bounds[:-1], bounds[1:]
+        while len(end):
+            used[end - 1] = True
+            end = end - ranks.sizes[ended[end - 1]]
+            left = end > start
+            start, end = start[left], end[left]
+        places = np.flatnonzero(used)
+        tokens = ended[places].astype("<u4").tobytes()
+        return (tokens[4 * start : 4 * stop] for start, stop in pairwise(np.searchsorted(places, bounds).tolist()))
+
     def _finish(self, number: int, byte: int) -> int:
         """The token that ends with the last byte of a word; no state follows."""
         step, apart = self.ranks.next.get, self.ranks.apart
@@ -174,30 +262,19 @@ class Transducer:
 class Utf8Stream:
     """Turns tokens into text as they come; what does not end with a whole character waits."""
 
-    def __init__(self, content: dict[int, bytes], steps: dict[tuple[bytes, int], tuple[str, bytes]] | None = None):
-        self.content, self.waiting = content, b""
-        #: By what waits and the next token: the text it completes, and what waits then.
-        self._steps = {} if steps is None else steps
+    def __init__(self, content: dict[int, bytes]):
+        self.content = content
+        self._machine = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, tokens: Sequence[int]) -> str:
         """The characters that these tokens complete."""
-        out, steps, waiting = [], self._steps, self.waiting
-        for token in tokens:
-            text, waiting = steps.get((waiting, token)) or self._step(waiting, token)
-            out.append(text)
-        self.waiting = waiting
-        return "".join(out)
-
-    def _step(self, waiting: bytes, token: int) -> tuple[str, bytes]:
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        text = machine.decode(waiting + self.content.get(token, b""))
-        self._steps[waiting, token] = text, machine.getstate()[0]
-        return self._steps[waiting, token]
+        return self._machine.decode(b"".join(map(self.content.get, tokens, repeat(b""))))
 
     def close(self) -> str:
         """What is left, with a replacement character for unfinished ones."""
-        rest, self.waiting = self.waiting, b""
-        return rest.decode("utf-8", "replace")
+        rest = self._machine.decode(b"", final=True)
+        self._machine.reset()
+        return rest
 
 
 _loaded: dict[int, Ranks] = {}
@@ -230,16 +307,15 @@ def encode_ranked(docs: DataFrame, path: str, words: regex.Pattern = WORDS, id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine, memory, letters = Transducer(_ranks(definition)), {}, 0
-        gc.disable()  # states hold no cycles, and looking for some takes a third of the time
+        gc.disable()  # words and states hold no cycles, and looking for some takes time
         try:
             for batch in batches:
                 for row, data, bounds in text_blocks(batch.column(1)):
                     texts = [data[start:stop].tobytes().decode("utf-8", "replace") for start, stop in zip(bounds, bounds[1:])]
                     found = [words.findall(text) for text in texts]
-                    # In order, so that words with a common beginning use the same states.
-                    for word in sorted(set().union(*found) - memory.keys()):
-                        memory[word] = array("I", machine.encode(word.encode())).tobytes()
-                        letters += len(word)
+                    new = list(set().union(*found) - memory.keys())
+                    memory.update(zip(new, machine.encode_all([word.encode() for word in new])))
+                    letters += sum(map(len, new))
                     rows = pa.array([b"".join([memory[word] for word in of_row]) for of_row in found], pa.binary())
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(rows)), rows], ["doc_id", "tokens"])
                     if letters > REMEMBERED_LETTERS:
@@ -258,21 +334,12 @@ def decode_ranked(encoded: DataFrame, path: str, keep: tuple[str, ...] = ("doc_i
     definition = _definition(encoded, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, steps = _ranks(definition).content, {}
-        whole: dict[int, str] = {}  # tokens that neither leave nor need a part of a character
-        for token, piece in content.items():
-            with suppress(UnicodeDecodeError):
-                whole[token] = piece.decode()
+        stream = Utf8Stream(_ranks(definition).content)
         for batch in batches:
             for start in range(0, len(batch), _ROW_BLOCK):
                 part, texts = batch.slice(start, _ROW_BLOCK), []
                 for tokens in part.column(len(keep)).to_pylist():
-                    ids = np.frombuffer(tokens or b"", "<u4").tolist()
-                    pieces = list(map(whole.get, ids))
-                    if None in pieces:
-                        stream = Utf8Stream(content, steps)
-                        pieces = [stream.feed(ids), stream.close()]
-                    texts.append("".join(pieces))
+                    texts.append(stream.feed(np.frombuffer(tokens or b"", "<u4").tolist()) + stream.close())
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(texts, pa.string())], [*keep, "text"])
 
     rows = encoded.select(*keep, F.col("tokens").alias("__tokens"))

@@ -164,6 +164,23 @@ def test_words_with_a_common_end_share_states():
     assert len(machine.states) < 2500
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_new_short_words_are_read_side_by_side_and_build_no_states(monkeypatch, name):
+    ranks, library = _library(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    monkeypatch.setattr(token_transducer, "_PAIR_BITS", 6)  # so that pairs push each other out
+    monkeypatch.setattr(token_transducer, "_SIDE_BY_SIDE", 1000)
+    machine, rng = token_transducer.Transducer(token_transducer.Ranks(ranks)), random.Random(6)
+    # Made-up words: syllables, repeated letters, other scripts, and tokens cut anywhere.
+    pools = [["ver", "schung", "tion", "ment", "ei", " lo", "and"], list("aab"), list("éßñ日本語漢😀"), [t.decode("latin-1") for t in ranks]]
+    words = ["".join(rng.choices(pools[k % 4], k=rng.randint(1, 7))) for k in range(8000)]
+    words = [w for w in words if token_transducer.WORDS.fullmatch(w) and len(w.encode()) <= token_transducer.SHORT_WORD]
+    found = machine.encode_all([w.encode() for w in words])
+    assert len(words) > 4000 and len(machine.states) == 1
+    assert [np.frombuffer(tokens, "<u4").tolist() for tokens in found] == [library.encode_ordinary(w) for w in words]
+    long = "ab" * token_transducer.SHORT_WORD
+    assert [len(tokens) for tokens in machine.encode_all([b"", long.encode()])] == [0, 4 * len(library.encode_ordinary(long))]
+
+
 def test_stream_decoding_waits_for_whole_characters():
     stream = token_transducer.Utf8Stream({1: b"a\xe6", 2: b"\x97", 3: b"\xa5b", 4: b"\xff"})
     assert [stream.feed([1]), stream.feed([2]), stream.feed([3]), stream.feed([4, 9]), stream.feed([1]), stream.close()] == ["a", "", "日b", "�", "a", "�"]
