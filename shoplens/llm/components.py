@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
 
+#: Edges for each file that a round is stored in. On a mounted folder every file costs several
+#: short processes that set its mode, which takes far longer than writing a few edges.
+EDGES_PER_FILE = 20_000
+
 
 def _star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours, and the node, on its smallest neighbour."""
@@ -28,4 +32,4 @@ def find_components(edges: DataFrame) -> DataFrame:
         state = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before, edges = state, saved(_star(edges))
+        before, edges = state, saved(_star(edges).coalesce(state.n // EDGES_PER_FILE + 1))

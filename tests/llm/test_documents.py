@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplens.llm import bpe, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
+from shoplens.llm import bpe, components, exact_copies, languages, main_text, mixing, ngram_model, passages, quality, similar, toxicity
 from shoplens.llm.queries import tokenizer_path
 from shoplens.llm.storage import new_array_folder, read_array, saved, write_array
 from shoplens.llm.suffixes import common_prefixes, suffix_array
@@ -119,6 +119,22 @@ def test_only_texts_of_families_are_shuffled(spark, monkeypatch):
     assert needed == {*range(5), *range(200, 205)} and needed <= kept and len(kept) < 12
 
 
+def test_rounds_with_few_edges_are_stored_in_few_files(spark, monkeypatch):
+    stored, saved = [], components.saved
+    monkeypatch.setattr(components, "saved", lambda df: stored.append(saved(df)) or stored[-1])
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = components.find_components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 61)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(stored) > 2 and all(len(table.inputFiles()) == 1 for table in stored[1:])
+
+
 def test_mixture(docs, texts, nothing):
     rows = mixing.mix_documents(docs).collect()
     assert len(rows) == len(texts) and all(r.taken in (0, r.size, 2 * r.size) for r in rows)
